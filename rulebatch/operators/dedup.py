@@ -1,0 +1,32 @@
+"""Repeated-row removal and counting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row once; NULLs compare equal to NULLs."""
+    return df.dropDuplicates()
+
+
+def repeated_row_count(df: DataFrame, name: str = "repetidas") -> DataFrame:
+    """One row: number of rows minus number of distinct rows, exactly.
+
+    Only an 8-byte hash of each row is shuffled to find hashes that occur more
+    than once; full rows are compared only for those candidates. Hash
+    collisions are harmless because the final count groups on the rows
+    themselves.
+    """
+    columns = df.columns
+    hashed = df.select(F.xxhash64(*columns).alias("_h"), *columns)
+    repeated_hashes = (
+        hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
+    )
+    candidates = hashed.join(repeated_hashes, "_h", "left_semi")
+    return (
+        candidates.groupBy("_h", *columns)
+        .count()
+        .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias(name))
+    )

@@ -1,0 +1,13 @@
+from datetime import date
+
+import pytest
+
+from rulebatch.plans import loyalty
+from rulebatch.plans.reference_sql import load_sql
+from tests.conftest import assert_same_rows, data_root
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "odd"])
+def test_loyalty_points_matches_sql(spark, data):
+    root = data_root(data)
+    assert_same_rows(loyalty.run_loyalty_points(spark, root), root, load_sql("loyalty_points"))
