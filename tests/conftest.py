@@ -52,6 +52,7 @@ def scratch_dir():
 
 def duck_for(root: str):
     con = duckdb.connect()
+    con.execute("SET enable_progress_bar = false")
     for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
