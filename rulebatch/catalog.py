@@ -6,7 +6,7 @@ command line (``python -m rulebatch``) and the test suite use this table.
 
 from __future__ import annotations
 
-from rulebatch.plans import deferral, fines, loyalty
+from rulebatch.plans import deferral, fines, loyalty, service
 
 REPORTS = {
     # bank
@@ -32,4 +32,18 @@ REPORTS = {
     "payment_load_lag": fines.run_payment_load_lag,
     "approx_fine_quantiles": fines.run_approx_fine_quantiles,
     "patient_roster": fines.run_patient_roster,
+    # clinic: community service and visits
+    "community_service_assignment": service.run_community_service_assignment,
+    "doctor_visit_counts": service.run_doctor_visit_counts,
+    "clinic_run_summary": service.run_clinic_run_summary,
+    "doctor_placement": service.run_doctor_placement,
+    "community_service_audit": service.run_community_service_audit,
+    "community_service_by_unit": service.run_community_service_by_unit,
+    "doctor_directory": service.run_doctor_directory,
+    "visits_by_unit_month": service.run_visits_by_unit_month,
+    "visits_by_doctor_month": service.run_visits_by_doctor_month,
+    "patient_visit_history": service.run_patient_visit_history,
+    "speciality_monthly_visits": service.run_speciality_monthly_visits,
+    "approx_distinct_patients_by_speciality": service.run_approx_distinct_patients_by_speciality,
+    "approx_doctor_visit_quantiles": service.run_approx_doctor_visit_quantiles,
 }

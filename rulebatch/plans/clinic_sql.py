@@ -2,6 +2,10 @@
 stated; ``as_of`` 2025-07-01)."""
 
 from rulebatch.plans.sql_snippets import (
+    email,
+    placement,
+    service_cte,
+    visit_counts_cte,
     completed_years,
     daily_fine,
     discount,
@@ -83,3 +87,87 @@ SELECT pac_run, CAST(pac_run AS VARCHAR) || '-' || coalesce(dv_run, '') AS run_p
        {full_name('pnombre', 'snombre', 'apaterno', 'amaterno')} AS nombre_paciente,
        {completed_years("TIMESTAMP '2025-07-01 00:00:00'", 'fecha_nacimiento')} AS edad
 FROM paciente"""
+
+
+COMMUNITY_SERVICE_ASSIGNMENT_SQL = f"WITH {service_cte(2024)}\nSELECT * FROM service"
+
+COMMUNITY_SERVICE_BY_UNIT_SQL = f"""WITH {service_cte(2024)}
+SELECT unidad, destinacion, CAST(count(*) AS BIGINT) AS n_medicos,
+       CAST(sum(total_aten_medicas) AS BIGINT) AS total_aten
+FROM service GROUP BY unidad, destinacion"""
+
+COMMUNITY_SERVICE_AUDIT_SQL = f"""WITH {service_cte(2024)},
+rule_counts AS (
+  SELECT count(*) FILTER (WHERE length(unidad) > 50) AS unidad_50,
+         count(*) FILTER (WHERE length(run_medico) > 15) AS run_15,
+         count(*) FILTER (WHERE length(nombre_medico) > 50) AS nombre_50,
+         count(*) FILTER (WHERE length(correo_institucional) > 25) AS correo_25,
+         count(*) FILTER (WHERE length(destinacion) > 50) AS destinacion_50,
+         count(*) FILTER (WHERE total_aten_medicas > 99999) AS total_5_digitos,
+         count(*) FILTER (WHERE id_med_scomun IS NULL OR unidad IS NULL OR run_medico IS NULL
+                          OR nombre_medico IS NULL OR correo_institucional IS NULL
+                          OR total_aten_medicas IS NULL OR destinacion IS NULL) AS no_nulos,
+         count(*) - count(DISTINCT id_med_scomun) AS id_unico
+  FROM service
+)
+SELECT regla, CAST(violaciones AS BIGINT) AS violaciones FROM rule_counts
+UNPIVOT (violaciones FOR regla IN (unidad_50, run_15, nombre_50, correo_25, destinacion_50,
+                                   total_5_digitos, no_nulos, id_unico))"""
+
+DOCTOR_VISIT_COUNTS_SQL = f"""
+WITH counts AS (
+  SELECT med_run, count(*) AS n FROM atencion
+  WHERE {year_range('fecha_atencion', 2024)} GROUP BY med_run
+)
+SELECT m.med_run, CAST(coalesce(c.n, 0) AS BIGINT) AS total_aten
+FROM medico m LEFT JOIN counts c ON c.med_run = m.med_run"""
+
+CLINIC_RUN_SUMMARY_SQL = f"""
+WITH counts AS (
+  SELECT med_run, count(*) AS n FROM atencion
+  WHERE {year_range('fecha_atencion', 2024)} GROUP BY med_run
+)
+SELECT CAST(2024 AS INTEGER) AS anno, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_visitas,
+       CAST(coalesce(max(n), 0) AS BIGINT) AS max_aten
+FROM counts"""
+
+DOCTOR_PLACEMENT_SQL = f"""WITH {visit_counts_cte(2024)}
+SELECT med_run, unidad, total AS total_aten, {placement('unidad', 'total')} AS destinacion
+FROM doctors"""
+
+DOCTOR_DIRECTORY_SQL = f"""
+SELECT m.med_run, u.nombre AS unidad,
+       CAST(m.med_run AS VARCHAR) || '-' || coalesce(m.dv_run, '') AS run_medico,
+       {full_name('m.pnombre', 'm.snombre', 'm.apaterno', 'm.amaterno')} AS nombre_medico,
+       {email('u.nombre', 'm.apaterno', 'm.telefono')} AS correo_institucional
+FROM medico m JOIN unidad u ON u.uni_id = m.uni_id"""
+
+VISITS_BY_UNIT_MONTH_SQL = """
+WITH units AS (
+  SELECT m.med_run, u.uni_id, u.nombre FROM medico m JOIN unidad u ON u.uni_id = m.uni_id
+)
+SELECT un.uni_id, CAST(date_trunc('month', a.fecha_atencion) AS DATE) AS mes, any_value(un.nombre) AS unidad,
+       CAST(count(*) AS BIGINT) AS n_visitas, CAST(sum(a.costo) AS BIGINT) AS costo_total
+FROM atencion a LEFT JOIN units un ON un.med_run = a.med_run
+GROUP BY un.uni_id, 2"""
+
+VISITS_BY_DOCTOR_MONTH_SQL = """
+SELECT med_run, CAST(date_trunc('month', fecha_atencion) AS DATE) AS mes,
+       CAST(count(*) AS BIGINT) AS n_visitas, CAST(count(DISTINCT pac_run) AS BIGINT) AS n_pacientes,
+       CAST(sum(costo) AS BIGINT) AS costo_total
+FROM atencion GROUP BY med_run, 2"""
+
+PATIENT_VISIT_HISTORY_SQL = """
+SELECT pac_run, CAST(count(*) AS BIGINT) AS n_visitas, min(fecha_atencion) AS primera,
+       max(fecha_atencion) AS ultima, CAST(count(DISTINCT esp_id) AS BIGINT) AS n_especialidades,
+       CAST(count(DISTINCT med_run) AS BIGINT) AS n_medicos, CAST(sum(costo) AS BIGINT) AS costo_total
+FROM atencion GROUP BY pac_run"""
+
+SPECIALITY_MONTHLY_VISITS_SQL = """
+WITH m AS (
+  SELECT esp_id, CAST(date_trunc('month', fecha_atencion) AS DATE) AS mes,
+         CAST(count(*) AS BIGINT) AS n_visitas, CAST(count(DISTINCT pac_run) AS BIGINT) AS n_pacientes
+  FROM atencion GROUP BY esp_id, 2
+)
+SELECT m.esp_id, m.mes, e.nombre, m.n_visitas, m.n_pacientes
+FROM m LEFT JOIN especialidad e ON e.esp_id = m.esp_id"""

@@ -88,3 +88,55 @@ fines AS (
          edad, {discount('edad')} AS porcentaje_descto
   FROM aged
 )"""
+
+
+SAPU = "'Servicio de Atención Primaria de Urgencia (SAPU)'"
+HOSPITALS = "'Hospitales del área de la Salud Pública'"
+CESFAM = "'Centros de Salud Familiar (CESFAM)'"
+
+
+def placement(unit: str, visits: str) -> str:
+    return f"""(CASE
+  WHEN upper({unit}) IN ('ATENCIÓN ADULTO', 'ATENCIÓN AMBULATORIA') THEN {SAPU}
+  WHEN upper({unit}) IN ('ATENCIÓN URGENCIA', 'CIRUGÍA', 'CIRUGÍA PLÁSTICA', 'TRAUMATOLOGÍA ADULTO')
+    THEN CASE WHEN {visits} <= 3 THEN {SAPU} ELSE {HOSPITALS} END
+  WHEN upper({unit}) IN ('PSIQUIATRÍA Y SALUD MENTAL') THEN {CESFAM}
+  ELSE {HOSPITALS} END)"""
+
+
+def email(unit: str, surname: str, phone: str) -> str:
+    phone_text = f"coalesce(CAST({phone} AS VARCHAR), '0000000')"
+    return f"""(upper(substr({unit}, 1, 2))
+  || lower(CASE WHEN length({surname}) >= 3 THEN substr({surname}, length({surname}) - 2, 2)
+                ELSE coalesce({surname}, '') END)
+  || CASE WHEN length({phone_text}) >= 7 THEN right({phone_text}, 7) ELSE '' END
+  || '@medicocktk.cl')"""
+
+
+def visit_counts_cte(year: int) -> str:
+    return f"""
+counts AS (
+  SELECT med_run, count(*) AS n FROM atencion
+  WHERE {year_range('fecha_atencion', year)} GROUP BY med_run
+),
+doctors AS (
+  SELECT m.*, u.nombre AS unidad, CAST(coalesce(c.n, 0) AS BIGINT) AS total
+  FROM medico m JOIN unidad u ON u.uni_id = m.uni_id
+  LEFT JOIN counts c ON c.med_run = m.med_run
+)"""
+
+
+def service_cte(year: int) -> str:
+    return f"""{visit_counts_cte(year)},
+service AS (
+  SELECT CAST(row_number() OVER (ORDER BY unidad NULLS LAST, apaterno NULLS LAST, med_run NULLS LAST) AS BIGINT)
+           AS id_med_scomun,
+         unidad,
+         CAST(med_run AS VARCHAR) || '-' || coalesce(dv_run, '') AS run_medico,
+         {full_name('pnombre', 'snombre', 'apaterno', 'amaterno')} AS nombre_medico,
+         {email('unidad', 'apaterno', 'telefono')} AS correo_institucional,
+         total AS total_aten_medicas,
+         {placement('unidad', 'total')} AS destinacion
+  FROM doctors
+  WHERE total < (SELECT coalesce(max(n), 0) FROM counts)
+)"""
