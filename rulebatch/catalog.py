@@ -6,7 +6,7 @@ command line (``python -m rulebatch``) and the test suite use this table.
 
 from __future__ import annotations
 
-from rulebatch.plans import deferral, fines, loyalty, service
+from rulebatch.plans import deferral, fines, loyalty, portfolio, quality, service, staff
 
 REPORTS = {
     # bank
@@ -46,4 +46,25 @@ REPORTS = {
     "speciality_monthly_visits": service.run_speciality_monthly_visits,
     "approx_distinct_patients_by_speciality": service.run_approx_distinct_patients_by_speciality,
     "approx_doctor_visit_quantiles": service.run_approx_doctor_visit_quantiles,
+    # staff
+    "employee_credentials": staff.run_employee_credentials,
+    "employee_usernames": staff.run_employee_usernames,
+    "employee_initial_passwords": staff.run_employee_initial_passwords,
+    "surname_letters": staff.run_surname_letters,
+    "employee_tenure_years": staff.run_employee_tenure_years,
+    "credential_reconciliation": staff.run_credential_reconciliation,
+    # portfolio
+    "customer_credit_history": portfolio.run_customer_credit_history,
+    "credit_portfolio_by_product_year": portfolio.run_credit_portfolio_by_product_year,
+    "installment_status_by_credit": portfolio.run_installment_status_by_credit,
+    "overdue_installments": portfolio.run_overdue_installments,
+    "credit_orphans": portfolio.run_credit_orphans,
+    "installment_dedup": portfolio.run_installment_dedup,
+    # quality
+    "input_constraint_audit": quality.run_input_constraint_audit,
+    "visit_quarantine": quality.run_visit_quarantine,
+    "payment_dedup": quality.run_payment_dedup,
+    "payment_orphans": quality.run_payment_orphans,
+    "unpaid_visits": quality.run_unpaid_visits,
+    "billing_by_speciality_year": quality.run_billing_by_speciality_year,
 }

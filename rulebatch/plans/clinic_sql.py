@@ -171,3 +171,85 @@ WITH m AS (
 )
 SELECT m.esp_id, m.mes, e.nombre, m.n_visitas, m.n_pacientes
 FROM m LEFT JOIN especialidad e ON e.esp_id = m.esp_id"""
+
+PAYMENT_DEDUP_SQL = "SELECT DISTINCT * FROM pago_atencion"
+
+PAYMENT_ORPHANS_SQL = """
+SELECT DISTINCT * FROM pago_atencion p
+WHERE NOT EXISTS (SELECT 1 FROM atencion a WHERE a.ate_id = p.ate_id)"""
+
+VISIT_QUARANTINE_SQL = """
+SELECT a.ate_id, a.pac_run, a.med_run, a.esp_id, a.fecha_atencion,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM paciente p WHERE p.pac_run = a.pac_run) THEN 'paciente_desconocido'
+            WHEN NOT EXISTS (SELECT 1 FROM especialidad e WHERE e.esp_id = a.esp_id) THEN 'especialidad_desconocida'
+            WHEN a.med_run IS NULL THEN 'sin_medico'
+            WHEN NOT EXISTS (SELECT 1 FROM medico m WHERE m.med_run = a.med_run) THEN 'medico_desconocido'
+       END AS motivo
+FROM atencion a
+WHERE NOT EXISTS (SELECT 1 FROM paciente p WHERE p.pac_run = a.pac_run)
+   OR NOT EXISTS (SELECT 1 FROM especialidad e WHERE e.esp_id = a.esp_id)
+   OR NOT EXISTS (SELECT 1 FROM medico m WHERE m.med_run = a.med_run)"""
+
+UNPAID_VISITS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM pago_atencion)
+SELECT a.ate_id, a.pac_run, a.fecha_atencion, a.costo,
+       EXISTS (SELECT 1 FROM p WHERE p.ate_id = a.ate_id) AS facturada,
+       EXISTS (SELECT 1 FROM p WHERE p.ate_id = a.ate_id AND p.fecha_venc_pago < TIMESTAMP '2025-07-01 00:00:00')
+         AS vencida
+FROM atencion a
+WHERE a.fecha_atencion < TIMESTAMP '2025-07-01 00:00:00'
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.ate_id = a.ate_id AND p.fecha_pago IS NOT NULL
+                  AND p.fecha_pago <= TIMESTAMP '2025-07-01 00:00:00')"""
+
+BILLING_BY_SPECIALITY_YEAR_SQL = """
+WITH p AS (SELECT DISTINCT * FROM pago_atencion),
+paid AS (
+  SELECT ate_id, count(*) AS n, sum(monto_a_cancelar) AS monto FROM p
+  WHERE fecha_pago IS NOT NULL GROUP BY ate_id
+),
+totals AS (
+  SELECT a.esp_id, CAST(year(a.fecha_atencion) AS INTEGER) AS anno, CAST(count(*) AS BIGINT) AS n_visitas,
+         CAST(sum(a.costo) AS BIGINT) AS costo_total, CAST(count(paid.ate_id) AS BIGINT) AS n_pagadas,
+         CAST(coalesce(sum(paid.monto), 0) AS BIGINT) AS monto_pagado
+  FROM atencion a LEFT JOIN paid ON paid.ate_id = a.ate_id
+  GROUP BY a.esp_id, 2
+)
+SELECT *, costo_total - monto_pagado AS monto_pendiente FROM totals"""
+
+_AUDITED = {
+    "tipo_cliente": "cod_tipo_cliente", "credito": "cod_credito", "cliente": "nro_cliente",
+    "credito_cliente": "nro_solic_credito", "cuota_credito_cliente": "nro_solic_credito",
+    "empleado": "id_emp", "especialidad": "esp_id", "unidad": "uni_id", "paciente": "pac_run",
+    "medico": "med_run", "atencion": "ate_id", "pago_atencion": "ate_id",
+}
+_REFERENCES = (
+    ("credito_cliente", "nro_cliente", "cliente", "nro_cliente"),
+    ("cliente", "cod_tipo_cliente", "tipo_cliente", "cod_tipo_cliente"),
+    ("credito_cliente", "cod_credito", "credito", "cod_credito"),
+    ("cuota_credito_cliente", "nro_solic_credito", "credito_cliente", "nro_solic_credito"),
+    ("medico", "uni_id", "unidad", "uni_id"),
+    ("atencion", "pac_run", "paciente", "pac_run"),
+    ("atencion", "med_run", "medico", "med_run"),
+    ("atencion", "esp_id", "especialidad", "esp_id"),
+    ("pago_atencion", "ate_id", "atencion", "ate_id"),
+)
+
+
+def _table_rules(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS tabla, 'filas' AS regla, CAST(count(*) AS BIGINT) AS valor FROM {table}
+UNION ALL SELECT '{table}', 'filas_repetidas', CAST((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT)
+UNION ALL SELECT '{table}', 'clave_repetida', CAST((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT {key} FROM {table})) AS BIGINT)
+UNION ALL SELECT '{table}', 'clave_nula', CAST(count(*) FILTER (WHERE {key} IS NULL) AS BIGINT) FROM {table}"""
+
+
+def _reference_rules(table: str, col: str, target: str, target_col: str) -> str:
+    return f"""
+SELECT '{table}', 'ref_{col}', CAST(count(*) AS BIGINT) FROM {table} x
+WHERE x.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} y WHERE y.{target_col} = x.{col})
+UNION ALL SELECT '{table}', 'nulo_{col}', CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) FROM {table}"""
+
+
+INPUT_CONSTRAINT_AUDIT_SQL = "\nUNION ALL".join(
+    [_table_rules(t, k) for t, k in _AUDITED.items()] + [_reference_rules(*r) for r in _REFERENCES]
+)
