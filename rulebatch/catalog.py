@@ -6,7 +6,7 @@ command line (``python -m rulebatch``) and the test suite use this table.
 
 from __future__ import annotations
 
-from rulebatch.plans import deferral, fines, loyalty, portfolio, quality, service, staff
+from rulebatch.plans import close, deferral, fines, loyalty, portfolio, quality, service, staff
 
 REPORTS = {
     # bank
@@ -67,4 +67,6 @@ REPORTS = {
     "payment_orphans": quality.run_payment_orphans,
     "unpaid_visits": quality.run_unpaid_visits,
     "billing_by_speciality_year": quality.run_billing_by_speciality_year,
+    "clinic_yearly_close": close.run_clinic_yearly_close,
+    "approx_heavy_hitter_doctors": close.run_approx_heavy_hitter_doctors,
 }

@@ -253,3 +253,10 @@ UNION ALL SELECT '{table}', 'nulo_{col}', CAST(count(*) FILTER (WHERE {col} IS N
 INPUT_CONSTRAINT_AUDIT_SQL = "\nUNION ALL".join(
     [_table_rules(t, k) for t, k in _AUDITED.items()] + [_reference_rules(*r) for r in _REFERENCES]
 )
+
+CLINIC_YEARLY_CLOSE_SQL = f"""WITH {fines_cte(2024)}, {service_cte(2024)}
+SELECT CAST(2024 AS INTEGER) AS anno,
+       (SELECT CAST(count(*) AS BIGINT) FROM fines) AS n_morosos,
+       (SELECT CAST(coalesce(sum(monto_multa), 0) AS BIGINT) FROM fines) AS multa_total,
+       (SELECT CAST(count(*) AS BIGINT) FROM service) AS n_servicio,
+       (SELECT CAST(coalesce(max(n), 0) AS BIGINT) FROM counts) AS max_aten"""
