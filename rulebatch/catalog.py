@@ -7,6 +7,7 @@ command line (``python -m rulebatch``) and the test suite use this table.
 from __future__ import annotations
 
 from rulebatch.plans import close, deferral, fines, loyalty, portfolio, quality, service, staff
+from rulebatch.streaming import jobs as streams
 
 REPORTS = {
     # bank
@@ -69,4 +70,9 @@ REPORTS = {
     "billing_by_speciality_year": quality.run_billing_by_speciality_year,
     "clinic_yearly_close": close.run_clinic_yearly_close,
     "approx_heavy_hitter_doctors": close.run_approx_heavy_hitter_doctors,
+    # streams replayed from stored tables
+    "doctor_visit_counts_stream": streams.run_doctor_visit_counts_stream,
+    "daily_visit_counts_stream": streams.run_daily_visit_counts_stream,
+    "loyalty_points_stream": streams.run_loyalty_points_stream,
+    "late_payment_fines_stream": streams.run_late_payment_fines_stream,
 }

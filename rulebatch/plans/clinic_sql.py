@@ -260,3 +260,14 @@ SELECT CAST(2024 AS INTEGER) AS anno,
        (SELECT CAST(coalesce(sum(monto_multa), 0) AS BIGINT) FROM fines) AS multa_total,
        (SELECT CAST(count(*) AS BIGINT) FROM service) AS n_servicio,
        (SELECT CAST(coalesce(max(n), 0) AS BIGINT) FROM counts) AS max_aten"""
+
+LATE_PAYMENT_FINES_STREAM_SQL = LATE_PAYMENT_FINES_SQL
+
+DOCTOR_VISIT_COUNTS_STREAM_SQL = """
+SELECT med_run, CAST(year(fecha_atencion) AS INTEGER) AS anno, CAST(count(*) AS BIGINT) AS n_visitas
+FROM atencion GROUP BY med_run, 2"""
+
+DAILY_VISIT_COUNTS_STREAM_SQL = """
+SELECT CAST(fecha_atencion AS DATE) AS dia, CAST(count(*) AS BIGINT) AS n_visitas,
+       CAST(count(DISTINCT med_run) AS BIGINT) AS n_medicos, CAST(sum(costo) AS BIGINT) AS costo_total
+FROM atencion GROUP BY 1"""
