@@ -6,7 +6,7 @@ command line (``python -m rulebatch``) and the test suite use this table.
 
 from __future__ import annotations
 
-from rulebatch.plans import close, deferral, fines, loyalty, portfolio, quality, service, staff
+from rulebatch.plans import close, deferral, fines, loyalty, portfolio, quality, risk, service, staff
 from rulebatch.streaming import jobs as streams
 
 REPORTS = {
@@ -75,4 +75,5 @@ REPORTS = {
     "daily_visit_counts_stream": streams.run_daily_visit_counts_stream,
     "loyalty_points_stream": streams.run_loyalty_points_stream,
     "late_payment_fines_stream": streams.run_late_payment_fines_stream,
+    "late_payment_risk_model": risk.run_late_payment_risk_model,
 }
