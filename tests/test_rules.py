@@ -190,3 +190,14 @@ def test_dense_positions_and_repeated_rows(spark):
 def test_top_visit_count_excludes_ties(spark):
     counts = spark.createDataFrame([(1, 5), (2, 5), (3, 2), (None, 1)], "med_run long, n long")
     assert service.top_visit_count(counts).first()[0] == 5
+
+
+def test_declared_schema_mismatch_stops_the_read(spark, scratch_dir):
+    from rulebatch.sources.tables import SchemaMismatch, read_table
+
+    # a made-up table whose id column is stored as text
+    spark.createDataFrame([("1", "x")], "esp_id string, nombre string").write.parquet(
+        f"{scratch_dir}/especialidad.parquet"
+    )
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch_dir, "especialidad")
