@@ -22,7 +22,6 @@ and the new rows are generated from the decisions with ``explode(sequence)``.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -280,7 +279,3 @@ def run_deferral_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def run_last_installment_per_loan(spark: SparkSession, root: str) -> DataFrame:
     return last_installments(Tables(spark, root).cuota_credito_cliente)
-
-
-def default_as_of() -> date:
-    return DEFAULT_AS_OF

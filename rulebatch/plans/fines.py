@@ -23,6 +23,7 @@ from rulebatch.functions.dates import (
     in_calendar_year,
     in_years,
     month_start,
+    ntz,
     whole_days,
 )
 from rulebatch.functions.numbers import rate, round_to_pesos
@@ -238,8 +239,6 @@ def fine_quantiles(fines: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def patient_roster(paciente: DataFrame, as_of) -> DataFrame:
     """Patients with composed id, untrimmed full name and age at ``as_of``."""
-    from rulebatch.functions.dates import ntz
-
     return paciente.select(
         "pac_run",
         national_id(F.col("pac_run"), F.col("dv_run")).alias("run_paciente"),

@@ -22,8 +22,6 @@ from rulebatch.functions.dates import (
     in_previous_year,
     in_year_to_last_midnight,
     in_years,
-    ntz,
-    previous_year_window,
 )
 from rulebatch.functions.rules import LoyaltyRules, bonus_per_block, loyalty_points
 from rulebatch.functions.text import full_name, national_id
@@ -296,25 +294,3 @@ def run_customer_directory(spark: SparkSession, root: str) -> DataFrame:
 def run_loyalty_points_history(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return points_history(t.cliente, t.tipo_cliente, t.credito_cliente)
-
-
-def window_text(as_of=DEFAULT_AS_OF) -> tuple[str, str]:
-    lo, hi = previous_year_window(as_of)
-    return lo.isoformat(sep=" "), hi.isoformat(sep=" ")
-
-
-__all__ = [
-    "DEFAULT_AS_OF",
-    "POINTS_COLUMNS",
-    "credit_amount_previous_year",
-    "customer_directory",
-    "loyalty_points_table",
-    "point_rejects",
-    "points_by_type",
-    "points_for_requests",
-    "points_history",
-    "previous_year_totals",
-    "repeat_borrowers",
-    "self_employed_bonus",
-    "ntz",
-]
