@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
 # skewed partitions at run time, and timestamps without zone stay as typed.
@@ -38,24 +40,29 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named in ``spark.checkpoint.dir``.
+    """The shared folder for data that must outlive a lost executor.
 
-    Jobs that cut lineage or keep streaming progress write below it, so that a
-    lost executor never takes state with it. The setting must name storage all
-    executors share; it is not invented here.
+    It is the one named in ``spark.checkpoint.dir``. Where that is unset, a
+    folder below ``spark.sql.warehouse.dir`` is used, which every executor can
+    reach too. Jobs that cut lineage or keep streaming progress write below it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; name a folder shared by the cluster"
-            )
-        # A single-machine session: a fresh scratch folder is shared by all tasks.
-        import tempfile
-
-        configured = tempfile.mkdtemp(prefix="rulebatch-checkpoints-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
+
+
+def stored(df: DataFrame, compression: str = "zstd") -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, but keeps columns apart, so that later
+    steps read only those they use, and gives the planner the true size.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/stored/{uuid.uuid4().hex}"
+    df.write.option("compression", compression).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
