@@ -109,9 +109,11 @@ def grams(values: np.ndarray, limits: np.ndarray, size: int) -> tuple[np.ndarray
     return mix(total ^ np.uint64(size)), inside[:n]
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
+def split_words(texts: pa.Array, word_bytes: np.ndarray, first_bytes: int | None = None) -> Words:
     """Hash every word of every text, A to Z counting as lower case.
 
+    With ``first_bytes``, a longer word counts by its beginning only.
+
     Equal words have equal hashes; different words share one with a chance of
     about 2**-64. Memory beyond the texts stays near ten bytes for each byte of
     a chunk, however long a text is.
@@ -126,6 +128,8 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     closes[:-1] &= ~inside[1:]
     closes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    if first_bytes:
+        ends = np.minimum(ends, starts + first_bytes)
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
