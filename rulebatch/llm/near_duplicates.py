@@ -46,6 +46,7 @@ PERCENT = 80
 _SKETCH_BITS = 20
 _CHUNKS = 16
 _BRANCHES = 256
+_FILTER_BITS = 24
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,9 +113,42 @@ def _needed(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100.0)
 
 
-def _compare(pairs: DataFrame, keyed: DataFrame, size: int) -> DataFrame:
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has the first bits of every key, to keep other texts from a join."""
+    bit = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
+    word = keys.groupBy(F.shiftright(bit, 5).alias("word")).agg(
+        F.bit_or(F.lit(1).cast("long") * F.pow(F.lit(2), bit % 32).cast("long")).alias("bits")
+    )
+    words = np.zeros(1 << (_FILTER_BITS - 5), dtype=np.uint32)
+    rows = word.toArrow()
+    words[rows.column("word").to_numpy()] = rows.column("bits").to_numpy()
+    return words
+
+
+def _keyed(rows: DataFrame, size: int, only: np.ndarray | None = None) -> DataFrame:
+    """Add ``key`` and ``n`` of each text's shingle set; rows that ``only`` excludes are left out."""
+
+    def key_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            values, first = shingle_sets(batch.column(1), size)
+            keys = _keys(values, first)
+            out = pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(keys), pa.array(np.diff(first))], ["doc_id", "text", "key", "n"]
+            )
+            if only is not None:
+                bit = keys.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+                known = (only[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & np.uint32(1)
+                out = out.filter(pa.array(known.astype(bool)))
+            yield out
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(key_texts, f"doc_id {id_type}, text string, key long, n long")
+
+
+def _compare(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     """Shared shingles ``both`` and all shingles ``any`` of each pair ``a``, ``b``."""
     wanted = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
+    keyed = _keyed(rows, size, _key_filter(wanted)).select("key", "text")
     texts = stored(keyed.join(wanted, "key").groupBy("key").agg(F.min("text").alias("text")))
     left, right = (texts.select(F.col("key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
 
@@ -138,15 +172,6 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id linked) for each row."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-
-    def key_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            values, first = shingle_sets(batch.column(1), words)
-            columns = [*batch.columns, pa.array(_keys(values, first)), pa.array(np.diff(first))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "key", "n"])
-
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    keyed = rows.mapInArrow(key_texts, f"doc_id {id_type}, text string, key long, n long")
     frequent = _frequencies(rows.select("text"), words)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +212,7 @@ def near_duplicate_groups(
 
     near = feasible(F.col("n"), F.col("place"), F.col("pivot_n"), F.col("pivot_place"))
     stars = regions.where(near & (F.col("key") != F.col("pivot"))).select(F.col("key").alias("a"), F.col("pivot").alias("b"))
-    measured = _compare(stored(stars.distinct()), keyed, words)
+    measured = _compare(stored(stars.distinct()), rows, words)
     linked = F.col("both") * 100 >= F.col("any") * percent
     links = measured.where(linked).select("a", "b")
     groups = connected_components(links)
@@ -213,10 +238,10 @@ def near_duplicate_groups(
         & feasible(F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"))
         & window,
     ).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-    more = _compare(stored(rest.distinct()), keyed, words).where(linked).select("a", "b")
+    more = _compare(stored(rest.distinct()), rows, words).where(linked).select("a", "b")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
-    narrow = stored(keyed.select("doc_id", "key", "n"))
+    narrow = stored(_keyed(rows, words).select("doc_id", "key", "n"))
     rooted = narrow.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     names = rooted.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("name"))
     named = rooted.join(names, "root", "left")
