@@ -147,10 +147,11 @@ def _keyed(rows: DataFrame, size: int, only: np.ndarray | None = None) -> DataFr
 
 def _compare(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     """Shared shingles ``both`` and all shingles ``any`` of each pair ``a``, ``b``."""
-    wanted = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
+    sides = [pairs.select(F.col(side).alias("key"), F.lit(side == "a").alias("a"), F.lit(side == "b").alias("b")) for side in "ab"]
+    wanted = sides[0].unionByName(sides[1]).groupBy("key").agg(F.bool_or("a").alias("a"), F.bool_or("b").alias("b"))
     keyed = _keyed(rows, size, _key_filter(wanted)).select("key", "text")
-    texts = stored(keyed.join(wanted, "key").groupBy("key").agg(F.min("text").alias("text")))
-    left, right = (texts.select(F.col("key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
+    texts = stored(keyed.join(wanted, "key").groupBy("key", "a", "b").agg(F.min("text").alias("text")))
+    left, right = (texts.where(k).select(F.col("key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, 2), 3):

@@ -76,13 +76,14 @@ class Page:
 
     ``blocks`` are pairs of text and the tuple of nodes around it; ``children`` gives
     the styles of each node's children in order; ``named`` are nodes that say that
-    they are no content. Nodes are numbered by their host and path.
+    they are no content, ``whole`` those that hold the whole page and are never cut. Nodes are numbered by their host and path.
     """
 
     def __init__(self, host: str, source: str | None):
         self.blocks: list[tuple[str, tuple[int, ...]]] = []
         self.children: dict[int, list[str]] = {}
         self.named: set[int] = set()
+        self.whole: set[int] = set()
         self._stack: list[tuple[str, int, str]] = []
         self._parts: list[str] = []
         self._host = host
@@ -107,6 +108,8 @@ class Page:
         self.children.setdefault(node, [])
         if _named(tag, styles, self._stack):
             self.named.add(node)
+        if tag in ("html", "body"):
+            self.whole.add(node)
         self._stack.append((tag, node, path))
 
     def _close(self, tag: str) -> None:
@@ -148,23 +151,25 @@ def _host(url: Column) -> Column:
 
 
 def style_tree(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
-    """Importance of each node of each host's tree: host, node, pages, importance."""
+    """Importance of each node of each host's tree: site, node, pages, importance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             counts: Counter = Counter()
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 page = Page(host, source)
-                seen = {(host, node, 0, xxhash.xxh64_intdigest(" ".join(c)) >> 1) for node, c in page.children.items()}
+                branches = page.children.keys() - page.whole
+                seen = {(node, 0, xxhash.xxh64_intdigest(" ".join(page.children[node])) >> 1) for node in branches}
                 for text, nodes in page.blocks:
                     feature = xxhash.xxh64_intdigest(text) >> 1
-                    seen.update((host, node, 1, feature) for node in nodes)
-                counts.update(seen)
+                    seen.update((node, 1, feature) for node in nodes if node not in page.whole)
+                site = xxhash.xxh64_intdigest(host, 42) >> 1  # the seed of Spark's xxhash64
+                counts.update((site, *x) for x in seen)
             if counts:
-                hosts, nodes, kinds, features = zip(*counts)
+                sites, nodes, kinds, features = zip(*counts)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "host": hosts,
+                        "site": sites,
                         "node": nodes,
                         "kind": pa.array(kinds, pa.int32()),
                         "feature": features,
@@ -173,11 +178,11 @@ def style_tree(pages: DataFrame, html_col: str = "html", url_col: str = "url") -
                 )
 
     rows = pages.select(_host(F.col(url_col)).alias("host"), F.col(html_col).cast("string"))
-    counts = rows.mapInArrow(count, "host string, node long, kind int, feature long, n long")
+    counts = rows.mapInArrow(count, "site long, node long, kind int, feature long, n long")
     n = F.col("n").cast("double")
-    by_feature = counts.groupBy("host", "node", "kind", "feature").agg(F.sum("n").alias("n"))
+    by_feature = counts.groupBy("site", "node", "kind", "feature").agg(F.sum("n").alias("n"))
     shape, content = F.col("kind") == 0, F.col("kind") == 1
-    sums = by_feature.groupBy("host", "node").agg(
+    sums = by_feature.groupBy("site", "node").agg(
         F.sum(F.when(shape, n)).alias("pages"),
         F.sum(F.when(shape, n * F.log(n))).alias("shape"),
         F.avg(F.when(content, F.log(n))).alias("content"),
@@ -186,7 +191,7 @@ def style_tree(pages: DataFrame, html_col: str = "html", url_col: str = "url") -
     presentation = (most - F.col("shape") / F.col("pages")) / most
     own = 1 - F.col("content") / most
     importance = _CONTENT_WEIGHT * F.coalesce(own, F.lit(0.0)) + (1 - _CONTENT_WEIGHT) * presentation
-    return sums.select("host", "node", "pages", F.when(F.col("pages") > 1, importance).otherwise(1.0).alias("importance"))
+    return sums.select("site", "node", "pages", F.when(F.col("pages") > 1, importance).otherwise(1.0).alias("importance"))
 
 
 def extract_main_text(
@@ -200,8 +205,9 @@ def extract_main_text(
     pages = pages.drop("text")
     tree = style_tree(pages, html_col, url_col)
     weak = tree.where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
-    cut = weak.groupBy(F.col("host").alias("_host")).agg(F.collect_list("node").alias("_cut"))
-    joined = pages.withColumn("_host", _host(F.col(url_col))).join(cut, "_host", "left")
+    cut = weak.groupBy(F.col("site").alias("_site")).agg(F.collect_list("node").alias("_cut"))
+    site = F.shiftrightunsigned(F.xxhash64("_host"), 1)
+    joined = pages.withColumn("_host", _host(F.col(url_col))).withColumn("_site", site).join(cut, "_site", "left")
     joined = joined.select(*pages.columns, "_host", "_cut")
     schema = T.StructType([*pages.schema.fields, T.StructField("text", T.StringType())])
     place = pages.columns.index(html_col)
