@@ -83,8 +83,12 @@ def month_start(col: Column) -> Column:
 
 
 def whole_days(start: Column, end: Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("DAY", start, end)
+    """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero.
+
+    The times are subtracted as typed, so clock changes of the session zone don't count.
+    """
+    span = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    return F.extract(F.lit("day"), span).cast("long")
 
 
 def _time_of_day_micros(col: Column) -> Column:

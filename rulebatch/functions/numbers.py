@@ -9,13 +9,9 @@ from pyspark.sql import functions as F
 
 
 def int_div(dividend: Column, divisor: int | Column) -> Column:
-    """Integer division truncated toward zero, exact for any long.
-
-    ``%`` keeps the dividend's sign, so ``dividend - dividend % divisor`` is an
-    exact multiple and the division has no rounding step.
-    """
+    """Integer division truncated toward zero, exact for any long."""
     divisor = divisor if isinstance(divisor, Column) else F.lit(divisor)
-    return ((dividend - dividend % divisor) / divisor).cast("long")
+    return F.call_function("div", dividend, divisor)
 
 
 def rate(value: str | Decimal, precision: int = 6, scale: int = 4) -> Column:

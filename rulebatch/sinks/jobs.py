@@ -8,6 +8,8 @@ or returned in the report.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -97,24 +99,39 @@ def clinic_yearly_close_job(spark: SparkSession, root: str, store: SnapshotStore
     return {"anno": year, "version": version}
 
 
-def write_by_year(df: DataFrame, path: str, column: str = "anno") -> None:
-    """One folder per year; a rerun replaces the years it writes, never appends."""
+def write_by_year(df: DataFrame, path: str, column: str = "anno", years: Iterable[int] = ()) -> None:
+    """One folder per year; a rerun replaces the years it writes, never appends.
+
+    Of ``years``, those without rows are replaced by an empty folder.
+    """
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    if years:
+        filled = {row[0] for row in df.where(F.col(column).isin(list(years))).select(column).distinct().collect()}
+        for year in set(years) - filled:
+            df.limit(0).drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={year}")
 
 
-def fines_backfill_job(spark: SparkSession, root: str, path: str) -> None:
-    write_by_year(fines.run_late_payment_fines_backfill(spark, root), path)
+def fines_backfill_job(spark: SparkSession, root: str, path: str, years=range(2020, 2026)) -> None:
+    write_by_year(fines.run_late_payment_fines_backfill(spark, root), path, years=years)
 
 
 def points_history_job(spark: SparkSession, root: str, path: str, years=range(2020, 2025)) -> list[int]:
     """Write one year at a time and record it as done; after a stop the job
     resumes at the first year not recorded, rewriting a half-written year
-    instead of adding to it. Returns the years written by this call."""
+    instead of adding to it. A call after a finished run starts over, so that
+    corrected credits count. Returns the years written by this call."""
     progress = f"{path.rstrip('/')}/_progress"
+    recorded = "anno int, pasada int"
     try:
-        done = {r[0] for r in spark.read.schema("anno int").parquet(progress).collect()}
-    except AnalysisException:
-        done = set()
+        rows = [(r.anno, r.pasada or 0) for r in spark.read.schema(recorded).parquet(progress).collect()]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    run = max((r[1] for r in rows), default=0)
+    done = {year for year, of in rows if of == run}
+    if done.issuperset(years):
+        run, done = run + 1, set()
     t = Tables(spark, root)
     written = []
     for year in years:
@@ -122,7 +139,7 @@ def points_history_job(spark: SparkSession, root: str, path: str, years=range(20
             continue
         rows = loyalty.points_history(t.cliente, t.tipo_cliente, t.credito_cliente, year, year)
         rows.drop("anno").write.mode("overwrite").parquet(f"{path.rstrip('/')}/anno={year}")
-        spark.createDataFrame([(year,)], "anno int").coalesce(1).write.mode("append").parquet(progress)
+        spark.createDataFrame([(year, run)], recorded).coalesce(1).write.mode("append").parquet(progress)
         written.append(year)
     return written
 

@@ -12,11 +12,6 @@ class SchemaMismatch(ValueError):
     """A stored table's columns do not have the declared types."""
 
 
-# Paths whose stored footer already matched a declaration in this process;
-# later reads pass the declared schema and skip inference.
-_VERIFIED: set[tuple[str, str]] = set()
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -33,9 +28,6 @@ def read_table(
     """
     declared = schema or INPUT_SCHEMAS[name]
     path = table_path(root, name)
-    token = (path, declared.json())
-    if token in _VERIFIED:
-        return spark.read.schema(declared).parquet(path)
     df = spark.read.parquet(path)
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -49,7 +41,6 @@ def read_table(
             )
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    _VERIFIED.add(token)
     return df.select(*[field.name for field in declared.fields])
 
 

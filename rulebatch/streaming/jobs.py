@@ -34,11 +34,8 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = path.rstrip("/")
-    if path.endswith(".parquet"):
-        # A table stored as one file: watch its folder for that file name.
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    # As a pattern, a path is accepted whether it names one file or a folder of them.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _start(frame: DataFrame, log: EpochLog, checkpoint: str, handler=None, mode: str = "update",

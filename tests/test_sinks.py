@@ -62,7 +62,7 @@ def test_points_history_resumes_without_duplicates(spark, scratch_dir):
     path = os.path.join(scratch_dir, "history")
     assert jobs.points_history_job(spark, ROOT, path, years=[2020, 2021]) == [2020, 2021]
     assert jobs.points_history_job(spark, ROOT, path) == [2022, 2023, 2024]
-    assert jobs.points_history_job(spark, ROOT, path) == []
+    assert jobs.points_history_job(spark, ROOT, path) == [2020, 2021, 2022, 2023, 2024]
     written = spark.read.parquet(path).select("nro_cliente", "anno", "monto_solic_creditos", "monto_pesos_todosuma")
     assert rows_of(written) == rows_of(loyalty.run_loyalty_points_history(spark, ROOT))
 
