@@ -33,6 +33,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,37 +127,63 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
     return words
 
 
-def _keyed(rows: DataFrame, size: int, only: np.ndarray | None = None) -> DataFrame:
-    """Add ``key`` and ``n`` of each text's shingle set; rows that ``only`` excludes are left out."""
+def _keyed(rows: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``key`` and ``n`` of each text's shingle set."""
 
     def key_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             values, first = shingle_sets(batch.column(1), size)
-            keys = _keys(values, first)
-            out = pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(keys), pa.array(np.diff(first))], ["doc_id", "text", "key", "n"]
-            )
-            if only is not None:
-                bit = keys.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
-                known = (only[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & np.uint32(1)
-                out = out.filter(pa.array(known.astype(bool)))
-            yield out
+            columns = [batch.column(0), pa.array(_keys(values, first)), pa.array(np.diff(first))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(key_texts, f"doc_id {id_type}, text string, key long, n long")
+    return rows.mapInArrow(key_texts, f"doc_id {id_type}, key long, n long")
+
+
+def _packed_texts(texts: DataFrame, size: int, only: np.ndarray) -> DataFrame:
+    """``key`` and compressed text of the rows whose key ``only`` may have.
+
+    A third less than Spark's own compression moves in the shuffles that follow.
+    """
+
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in slices(batches, 0):
+            keys = _keys(*shingle_sets(batch.column(0), size))
+            bit = keys.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+            known = (only[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & np.uint32(1)
+            found = pc.fill_null(batch.column(0).filter(pa.array(known.astype(bool))), "")
+            packed = pa.array([pack(text.as_buffer()) for text in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(keys[known.astype(bool)]), packed], ["key", "packed"])
+
+    return texts.mapInArrow(pack_texts, "key long, packed binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], limit: int = 1 << 23) -> Iterator[tuple[pa.RecordBatch, pa.Array, pa.Array]]:
+    """Parts of the batches with both texts of each pair, near ``limit`` bytes of text at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        first, held, left, right = 0, 0, [], []
+        for i, (a, b) in enumerate(zip(batch.column("packed_a"), batch.column("packed_b")), 1):
+            left.append(unpack(a.as_buffer()))
+            right.append(unpack(b.as_buffer()))
+            held += len(left[-1]) + len(right[-1])
+            if held >= limit or i == batch.num_rows:
+                yield batch.slice(first, i - first), pa.array(left, pa.string()), pa.array(right, pa.string())
+                first, held, left, right = i, 0, [], []
 
 
 def _compare(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     """Shared shingles ``both`` and all shingles ``any`` of each pair ``a``, ``b``."""
     sides = [pairs.select(F.col(side).alias("key"), F.lit(side == "a").alias("a"), F.lit(side == "b").alias("b")) for side in "ab"]
     wanted = sides[0].unionByName(sides[1]).groupBy("key").agg(F.bool_or("a").alias("a"), F.bool_or("b").alias("b"))
-    keyed = _keyed(rows, size, _key_filter(wanted)).select("key", "text")
-    texts = stored(keyed.join(wanted, "key").groupBy("key", "a", "b").agg(F.min("text").alias("text")))
-    left, right = (texts.where(k).select(F.col("key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
+    packed = _packed_texts(rows.select("text"), size, _key_filter(wanted))
+    texts = stored(packed.join(wanted, "key").groupBy("key", "a", "b").agg(F.min("packed").alias("packed")))
+    left, right = (texts.where(k).select(F.col("key").alias(k), F.col("packed").alias(f"packed_{k}")) for k in "ab")
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches, 2), 3):
-            (a, first_a), (b, first_b) = (shingle_sets(batch.column(i), size) for i in (2, 3))
+        for batch, text_a, text_b in _unpacked(batches):
+            (a, first_a), (b, first_b) = shingle_sets(text_a, size), shingle_sets(text_b, size)
             both = [
                 len(np.intersect1d(a[p:q], b[r:s], assume_unique=True))
                 for p, q, r, s in zip(first_a[:-1], first_a[1:], first_b[:-1], first_b[1:])
@@ -164,7 +192,7 @@ def _compare(pairs: DataFrame, rows: DataFrame, size: int) -> DataFrame:
             union = np.diff(first_a) + np.diff(first_b) - both
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(both), pa.array(union)], ["a", "b", "both", "any"])
 
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "packed_a", "packed_b")
     return stored(joined.mapInArrow(overlap, "a long, b long, both long, any long"))
 
 
@@ -242,7 +270,7 @@ def near_duplicate_groups(
     more = _compare(stored(rest.distinct()), rows, words).where(linked).select("a", "b")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
-    narrow = stored(_keyed(rows, words).select("doc_id", "key", "n"))
+    narrow = stored(_keyed(rows, words))
     rooted = narrow.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     names = rooted.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("name"))
     named = rooted.join(names, "root", "left")
