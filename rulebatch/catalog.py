@@ -61,6 +61,7 @@ REPORTS = {
     "overdue_installments": portfolio.run_overdue_installments,
     "credit_orphans": portfolio.run_credit_orphans,
     "installment_dedup": portfolio.run_installment_dedup,
+    "installment_schedule_faults": portfolio.run_installment_schedule_faults,
     # quality
     "input_constraint_audit": quality.run_input_constraint_audit,
     "visit_quarantine": quality.run_visit_quarantine,

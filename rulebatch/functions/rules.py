@@ -140,25 +140,6 @@ def discount_percent(age: Column, rules: FineRules) -> Column:
     return chain.otherwise(rate("0", 5, 2)).cast("decimal(5,2)")
 
 
-def bands_from_table(
-    bands: DataFrame, lo: str, hi: str, pct: str, max_rows: int = 1000
-) -> tuple[tuple[int, int, str | None], ...]:
-    """Turn a small band table into band parameters.
-
-    The table's size is checked first; a band table is a handful of rows, and a
-    larger one is refused rather than fetched.
-    """
-    rows = bands.select(lo, hi, pct).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"band table has more than {max_rows} rows")
-    parsed = tuple(
-        (int(r[0]), int(r[1]), None if r[2] is None else str(Decimal(r[2])))
-        for r in rows
-    )
-    check_bands(parsed)
-    return parsed
-
-
 @dataclass(frozen=True)
 class PlacementRules:
     """Community-service placement by hospital unit and visit count."""

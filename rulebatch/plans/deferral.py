@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import add_months_keep_end
@@ -68,16 +68,17 @@ def check_requests(
     installments: DataFrame,
     as_of=DEFAULT_AS_OF,
     rates: DeferralRates = DeferralRates(),
+    labels: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Split requests into accepted decisions and rejects.
 
     Decisions carry the loan's last installment, the rate and the waiver flag.
     Reasons: 'not_found' (no such loan for that customer, or its product is
-    missing or unknown), 'no_installments', 'duplicate_request' (the same
-    loan twice in one batch) and 'invalid_count' (missing or negative ``n``).
+    missing or unknown), 'no_installments', 'duplicate_request' (another request
+    for the loan passes these checks too; none is preferred) and 'invalid_count'
+    (missing or negative ``n``). Rejects keep the request columns in ``labels``.
     """
-    requests = requests.select(*REQUEST_COLUMNS)
-    loan_counts = requests.groupBy(LOAN).agg(F.count(F.lit(1)).alias("_requests"))
+    requests = requests.select(*REQUEST_COLUMNS, *labels)
     owned = credito_cliente.select(LOAN, "nro_cliente", "cod_credito").join(
         credito.select("cod_credito", "nombre_credito"), "cod_credito", "inner"
     )
@@ -93,11 +94,12 @@ def check_requests(
         .select("nro_cliente", (F.col("n_creditos") > 1).alias("repetido"))
     )
     checked = (
-        requests.join(loan_counts, LOAN, "left")
-        .join(owned.select(LOAN, "nro_cliente", "nombre_credito"), [LOAN, "nro_cliente"], "left")
+        requests.join(owned.select(LOAN, "nro_cliente", "nombre_credito"), [LOAN, "nro_cliente"], "left")
         .join(last, LOAN, "left")
         .join(repeat, "nro_cliente", "left")
     )
+    passes = F.col("nombre_credito").isNotNull() & F.col("nro_cuota").isNotNull()
+    checked = checked.withColumn("_requests", F.count_if(passes).over(Window.partitionBy(LOAN)))
     reason = (
         F.when(F.col("nombre_credito").isNull(), F.lit("not_found"))
         .when(F.col("nro_cuota").isNull(), F.lit("no_installments"))
@@ -105,7 +107,7 @@ def check_requests(
         .when(F.col("cant_postergar").isNull() | (F.col("cant_postergar") < 0), F.lit("invalid_count"))
     )
     checked = checked.withColumn("motivo", reason)
-    rejects = checked.where(F.col("motivo").isNotNull()).select(*REQUEST_COLUMNS, "motivo")
+    rejects = checked.where(F.col("motivo").isNotNull()).select(*REQUEST_COLUMNS, *labels, "motivo")
     decisions = checked.where(F.col("motivo").isNull()).select(
         *REQUEST_COLUMNS,
         "nombre_credito",

@@ -74,19 +74,43 @@ def with_patient_age(payments: DataFrame, atencion: DataFrame, paciente: DataFra
     return joined.withColumn("edad", completed_years(F.col("fecha_pago"), F.col("fecha_nacimiento")))
 
 
+def discount_by_age(bands: DataFrame) -> DataFrame:
+    """One row per age of a band table (``anno_ini``, ``anno_ter``, ``porcentaje_descto``).
+
+    Both ends belong to a band. Bands that are empty or share an age are refused,
+    since an age would have no single discount.
+    """
+    if not bands.where("anno_ini IS NULL OR anno_ter IS NULL OR anno_ini > anno_ter").isEmpty():
+        raise ValueError("a discount band has no ages")
+    ages = bands.select(
+        F.explode(F.sequence("anno_ini", "anno_ter")).alias("edad"),
+        F.col("porcentaje_descto").cast("decimal(5,2)").alias("_pct"),
+        F.lit(True).alias("_band"),
+    )
+    if not ages.groupBy("edad").count().where("count > 1").isEmpty():
+        raise ValueError("discount bands share an age")
+    return ages
+
+
 def fine_rows(
     payments: DataFrame,
     atencion: DataFrame,
     paciente: DataFrame,
     especialidad: DataFrame,
     rules: FineRules = FineRules(),
+    bands: DataFrame | None = None,
 ) -> DataFrame:
     """Late-payer rows for the given late payments (all columns of the table
-    plus ``edad`` and ``porcentaje_descto`` for reports)."""
+    plus ``edad`` and ``porcentaje_descto`` for reports). A band table, if given,
+    replaces the discounts of ``rules``; a band without a percentage gives NULL."""
     aged = with_patient_age(payments, atencion, paciente)
     rated = aged.join(speciality_rates(especialidad, rules), "esp_id", "inner")
     days = whole_days(F.col("fecha_venc_pago"), F.col("fecha_pago"))
-    pct = discount_percent(F.col("edad"), rules)
+    if bands is None:
+        pct = discount_percent(F.col("edad"), rules)
+    else:
+        rated = rated.join(discount_by_age(bands), "edad", "left")
+        pct = F.when(F.col("_band"), F.col("_pct")).otherwise(rate("0", 5, 2))
     factor = F.lit(1) - pct * rate("0.01", 3, 2)
     amount = (days * F.col("multa_diaria")).cast("decimal(20,0)") * factor
     return rated.select(
@@ -117,6 +141,19 @@ def late_payment_fines(
     return rows.select(*FINE_COLUMNS)
 
 
+def late_payment_fines_from_bands(
+    pago_atencion: DataFrame,
+    atencion: DataFrame,
+    paciente: DataFrame,
+    especialidad: DataFrame,
+    bands: DataFrame,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """Fines of one payment year with the senior discount of a band table."""
+    rows = fine_rows(late_payments(pago_atencion, year), atencion, paciente, especialidad, bands=bands)
+    return rows.select("ate_id", "pac_run", "dias_morosidad", "porcentaje_descto", "monto_multa")
+
+
 def fines_backfill(
     pago_atencion: DataFrame,
     atencion: DataFrame,

@@ -25,6 +25,7 @@ from rulebatch.functions.dates import (
 )
 from rulebatch.functions.rules import LoyaltyRules, bonus_per_block, loyalty_points
 from rulebatch.functions.text import full_name, national_id
+from rulebatch.operators.relational import with_match_flag
 from rulebatch.sources.tables import Tables
 
 DEFAULT_AS_OF = date(2025, 7, 1)
@@ -251,6 +252,30 @@ def points_for_requests(
     )
 
 
+def point_request_rejects(requests: DataFrame, cliente: DataFrame, tipo_cliente: DataFrame) -> DataFrame:
+    """Requests by national id text (``run_cliente``) that can't be scored.
+
+    'not_found': nobody has the id; 'unknown_type': only customers of unknown type
+    have it; 'ambiguous': several of known type do. ``n_clientes`` counts all who do.
+    """
+    people = with_match_flag(cliente, "cod_tipo_cliente", tipo_cliente, "cod_tipo_cliente", "_known").select(
+        national_id(F.col("numrun"), F.col("dvrun")).alias("run_cliente"), "_known"
+    )
+    found = (
+        requests.select("run_cliente")
+        .dropDuplicates()
+        .join(people, "run_cliente", "left")
+        .groupBy("run_cliente")
+        .agg(F.count("_known").alias("n_clientes"), F.count_if("_known").alias("_scorable"))
+    )
+    reason = (
+        F.when(F.col("n_clientes") == 0, F.lit("not_found"))
+        .when(F.col("_scorable") == 0, F.lit("unknown_type"))
+        .otherwise(F.lit("ambiguous"))
+    )
+    return found.where("_scorable != 1").select("run_cliente", reason.alias("motivo"), "n_clientes")
+
+
 # -- entry points over stored tables ---------------------------------------
 
 

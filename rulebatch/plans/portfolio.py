@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import ntz, whole_days
+from rulebatch.plans.deferral import clean_installments
 from rulebatch.schemas import INSTALLMENT_COLUMNS
 from rulebatch.sources.tables import Tables
 
@@ -93,6 +94,37 @@ def credit_orphans(credito_cliente: DataFrame, cliente: DataFrame, credito: Data
     )
 
 
+def schedule_faults(credito_cliente: DataFrame, installments: DataFrame) -> DataFrame:
+    """Loans whose installments would mislead a deferral, one row per fault.
+
+    A deferral continues from the highest-numbered installment. 'sin_cuotas': there
+    is none; 'numeracion': numbers missing from 1 to the highest, or below 1;
+    'fecha_final': installments due after the highest-numbered one; 'saldo':
+    balances that differ from value minus payment.
+    """
+    rows = clean_installments(installments)
+    last = rows.groupBy(LOAN).agg(F.max_by("fecha_venc_cuota", "nro_cuota").alias("_last_due"))
+    balance = F.col("valor_cuota") - F.coalesce("monto_pagado", F.lit(0))
+    low = F.count_if(F.col("nro_cuota") < 1)
+    counts = (
+        rows.join(last, LOAN)
+        .groupBy(LOAN)
+        .agg(
+            (F.greatest(F.max("nro_cuota"), F.lit(0)) - F.count(F.lit(1)) + 2 * low).alias("numeracion"),
+            F.count_if(F.col("fecha_venc_cuota") > F.col("_last_due")).alias("fecha_final"),
+            F.count_if(F.col("saldo_por_pagar") != balance).alias("saldo"),
+        )
+    )
+    faults = counts.unpivot(LOAN, ["numeracion", "fecha_final", "saldo"], "falla", "n_casos").where("n_casos > 0")
+    without = credito_cliente.select(LOAN).join(rows.select(LOAN), LOAN, "left_anti").dropDuplicates()
+    return without.select(LOAN, F.lit("sin_cuotas").alias("falla"), F.lit(0).cast("long").alias("n_casos")).unionByName(faults)
+
+
+def run_installment_schedule_faults(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return schedule_faults(t.credito_cliente, t.cuota_credito_cliente)
+
+
 def run_customer_credit_history(spark: SparkSession, root: str) -> DataFrame:
     return customer_credit_history(Tables(spark, root).credito_cliente)
 

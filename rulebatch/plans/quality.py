@@ -1,9 +1,9 @@
 """Input quality: repeated rows, dangling references and quarantines.
 
-Checks against a reference table first reduce the large table to its
-distinct keys, find the keys missing from the reference (a small set), and
-only then mark the large table's rows by joining it to that small set. A
-key shared by a third of the rows therefore never lands in one join task.
+Counts of dangling references group the referring column before joining. Where
+the rows themselves are wanted, visits meet the keys of specialities and doctors
+directly, which are few enough for the planner to broadcast. For patients, which
+are many, the unknown keys are found first, and the visits meet only those.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.functions.dates import ntz
-from rulebatch.operators.dedup import repeated_row_count
-from rulebatch.operators.relational import flag_missing, missing_keys
+from rulebatch.operators.relational import flag_missing, with_match_flag
 from rulebatch.schemas import INPUT_SCHEMAS, PAYMENT_COLUMNS
 from rulebatch.sources.tables import Tables
 
@@ -37,35 +36,51 @@ REFERENCES = (
 
 
 def table_audit(name: str, df: DataFrame) -> DataFrame:
-    """Rows, repeated rows, repeated and NULL first-column keys of one table."""
-    key = df.columns[0]
-    base = df.agg(
-        F.count(F.lit(1)).alias("filas"),
-        (
-            F.count(F.lit(1))
-            - F.count_distinct(F.col(key))
-            - F.when(F.count_if(F.col(key).isNull()) > 0, 1).otherwise(0)
-        ).alias("clave_repetida"),
-        F.count_if(F.col(key).isNull()).alias("clave_nula"),
+    """Rows, repeated rows, repeated and NULL first-column keys of one table.
+
+    One grouped pass gives all counts and the row hashes that occur more than
+    once; whole rows are compared only for those, so hash collisions are harmless.
+    """
+    row_hash = F.xxhash64(*df.columns).alias("_hash")
+    grouped = df.groupBy(F.col(df.columns[0]).alias("_key"), row_hash).agg(F.count(F.lit(1)).alias("n"))
+    rows = F.coalesce(F.sum("n"), F.lit(0))
+    counts = (
+        grouped.groupBy("_key")
+        .agg(F.sum("n").alias("n"))
+        .agg(
+            rows.alias("filas"),
+            (rows - F.count(F.lit(1))).alias("clave_repetida"),
+            F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("n"))), F.lit(0)).alias("clave_nula"),
+        )
+        .unpivot([], ["filas", "clave_repetida", "clave_nula"], "regla", "valor")
     )
-    stacked = base.unpivot([], ["filas", "clave_repetida", "clave_nula"], "regla", "valor")
-    repeated = repeated_row_count(df, "valor").select(F.lit("filas_repetidas").alias("regla"), "valor")
-    return stacked.unionByName(repeated).select(
-        F.lit(name).alias("tabla"), "regla", F.col("valor").cast("long")
+    suspects = grouped.where("n > 1").select("_hash").dropDuplicates()
+    repeated = (
+        df.select("*", row_hash)
+        .join(suspects, "_hash", "left_semi")
+        .groupBy("_hash", *df.columns)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("valor"))
+        .select(F.lit("filas_repetidas").alias("regla"), "valor")
     )
+    return counts.unionByName(repeated).select(F.lit(name).alias("tabla"), "regla", F.col("valor").cast("long"))
 
 
 def reference_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Dangling and NULL references per foreign key."""
+    """Dangling and NULL references per foreign key.
+
+    The referring column is counted per value first, so a value that a third of
+    the rows share is one row in the join.
+    """
     frames = []
     for table, col, target, target_col in REFERENCES:
-        facts = tables[table].select(col)
-        bad = missing_keys(facts, col, tables[target], target_col).withColumn("_bad", F.lit(True))
-        marked = facts.join(bad, col, "left")
+        used = tables[table].groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+        marked = with_match_flag(used, col, tables[target], target_col, "_known")
+        dangling = F.col(col).isNotNull() & ~F.col("_known")
         frames.append(
             marked.agg(
-                F.count_if(F.col("_bad").isNotNull()).alias(f"ref_{col}"),
-                F.count_if(F.col(col).isNull()).alias(f"nulo_{col}"),
+                F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).alias(f"ref_{col}"),
+                F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("n"))), F.lit(0)).alias(f"nulo_{col}"),
             )
             .unpivot([], [f"ref_{col}", f"nulo_{col}"], "regla", "valor")
             .select(F.lit(table).alias("tabla"), "regla", F.col("valor").cast("long"))
@@ -84,13 +99,13 @@ def visit_quarantine(
     """Split visits into the clean table and the quarantined rows with the
     first failing check as ``motivo``."""
     marked = flag_missing(atencion, "pac_run", paciente, "pac_run", "_pac")
-    marked = flag_missing(marked, "esp_id", especialidad, "esp_id", "_esp")
-    marked = flag_missing(marked, "med_run", medico, "med_run", "_med")
+    marked = with_match_flag(marked, "esp_id", especialidad, "esp_id", "_esp")
+    marked = with_match_flag(marked, "med_run", medico, "med_run", "_med")
     reason = (
         F.when(F.col("_pac") | F.col("pac_run").isNull(), F.lit("paciente_desconocido"))
-        .when(F.col("_esp") | F.col("esp_id").isNull(), F.lit("especialidad_desconocida"))
+        .when(~F.col("_esp"), F.lit("especialidad_desconocida"))
         .when(F.col("med_run").isNull(), F.lit("sin_medico"))
-        .when(F.col("_med"), F.lit("medico_desconocido"))
+        .when(~F.col("_med"), F.lit("medico_desconocido"))
     )
     marked = marked.withColumn("motivo", reason)
     clean = marked.where(F.col("motivo").isNull()).select(*atencion.columns)
@@ -102,8 +117,8 @@ def visit_quarantine(
 
 def payment_orphans(pago_atencion: DataFrame, atencion: DataFrame) -> DataFrame:
     """Distinct payment rows whose visit does not exist."""
-    orphan_keys = missing_keys(pago_atencion, "ate_id", atencion, "ate_id")
-    return pago_atencion.select(*PAYMENT_COLUMNS).join(orphan_keys, "ate_id", "left_semi").dropDuplicates()
+    payments = pago_atencion.select(*PAYMENT_COLUMNS).where(F.col("ate_id").isNotNull())
+    return payments.join(atencion.select("ate_id"), "ate_id", "left_anti").dropDuplicates()
 
 
 def payments_per_visit(pago_atencion: DataFrame, cutoff=None) -> DataFrame:

@@ -75,3 +75,7 @@ COMMUNITY_SERVICE_WIDTHS = {
     "destinacion": 50,
 }
 COMMUNITY_SERVICE_MAX_VISITS = 99999
+COMMUNITY_SERVICE_SCHEMA = _schema(
+    ("id_med_scomun", L), ("unidad", S), ("run_medico", S), ("nombre_medico", S),
+    ("correo_institucional", S), ("total_aten_medicas", L), ("destinacion", S),
+)

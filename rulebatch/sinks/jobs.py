@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from rulebatch.operators.relational import upsert_by_key
 from rulebatch.plans import close, deferral, fines, loyalty, quality, service, staff
 from rulebatch.plans.loyalty import POINTS_COLUMNS
-from rulebatch.schemas import INPUT_SCHEMAS
+from rulebatch.schemas import COMMUNITY_SERVICE_SCHEMA, INPUT_SCHEMAS
 from rulebatch.sinks.snapshots import SnapshotStore
 from rulebatch.sources.tables import Tables
 
@@ -60,6 +60,15 @@ def deferral_job(spark: SparkSession, root: str, store: SnapshotStore, requests:
     return {"version": version}
 
 
+def bank_batch_job(spark: SparkSession, root: str, store: SnapshotStore, requests: DataFrame,
+                   as_of=loyalty.DEFAULT_AS_OF) -> dict:
+    """The bank's whole batch: loyalty points for all customers, then the deferral
+    requests; each publishes its table together with its rejects."""
+    points = loyalty_points_job(spark, root, store, as_of)
+    installments = deferral_job(spark, root, store, requests, as_of)
+    return {"version_puntos": points["version"], "version_cuotas": installments["version"]}
+
+
 def credentials_job(spark: SparkSession, root: str, store: SnapshotStore, as_of=staff.DEFAULT_AS_OF) -> dict:
     """Empty the credentials table, then publish the run only when the id
     range covers every employee. The report carries counts only."""
@@ -87,7 +96,7 @@ def community_service_job(spark: SparkSession, root: str, store: SnapshotStore,
     t = Tables(spark, root)
     rows = service.community_service(t.medico, t.unidad, t.atencion, year)
     audit = service.service_audit(rows)
-    version = store.commit({"medico_servicio_comunidad": rows, "auditoria_servicio": audit})
+    version = store.commit({"medico_servicio_comunidad": rows.to(COMMUNITY_SERVICE_SCHEMA), "auditoria_servicio": audit})
     top = service.top_visit_count(service.visit_counts(t.atencion, year)).first()[0]
     return {"anno": year, "max_aten": top, "version": version}
 

@@ -11,7 +11,6 @@ from rulebatch.functions.rules import (
     FineRules,
     LoyaltyRules,
     PlacementRules,
-    bands_from_table,
     bonus_per_block,
     check_bands,
     discount_percent,
@@ -20,9 +19,11 @@ from rulebatch.functions.rules import (
     placement,
 )
 from rulebatch.functions.text import full_name
-from rulebatch.operators.dedup import repeated_row_count
 from rulebatch.operators.positions import dense_positions
 from rulebatch.plans import deferral, service
+from rulebatch.plans.fines import discount_by_age, late_payment_fines_from_bands
+from rulebatch.plans.quality import table_audit
+from rulebatch.schemas import INPUT_SCHEMAS
 
 import pytest
 
@@ -137,8 +138,29 @@ def test_fine_discount_bands(spark):
     assert got == [0.0, 2.0, 2.0, 5.0, 10.0, 0.0, 0.0]
     with pytest.raises(ValueError):
         check_bands(((65, 70, "2"), (70, 75, "5")))
-    bands = spark.createDataFrame([(65, 70, 2.0), (71, 120, 5.0)], "lo int, hi int, pct double")
-    assert bands_from_table(bands, "lo", "hi", "pct") == ((65, 70, "2"), (71, 120, "5"))
+
+
+def test_discount_from_a_band_table(spark):
+    table = "anno_ini int, anno_ter int, porcentaje_descto double"
+    bands = spark.createDataFrame([(71, 72, None), (60, 61, 1.5), (65, 65, 2.0)], table)
+    got = {r.edad: r._pct and float(r._pct) for r in discount_by_age(bands).collect()}
+    assert got == {60: 1.5, 61: 1.5, 65: 2.0, 71: None, 72: None}
+    for wrong in ([(60, 65, 1.0), (65, 70, 2.0)], [(70, 65, 1.0)]):
+        with pytest.raises(ValueError):
+            discount_by_age(spark.createDataFrame(wrong, table))
+    # Made-up visits of patients aged 60, 63, 71 and of unknown age, each paid ten days late.
+    day = lambda year, month=1, of=1: datetime(year, month, of)
+    payments = [(i, day(2024, 5, 1), day(2024, 5, 11), 1000, day(2024, 6)) for i in range(4)]
+    visits = [(i, day(2024, 4), i, None, 1, 1000, None) for i in range(4)]
+    people = [(i, "1", "Ana", None, "Rojas", None, b and date(b, 1, 1)) for i, b in enumerate((1964, 1961, 1953, None))]
+    frames = {
+        name: spark.createDataFrame(rows, INPUT_SCHEMAS[name])
+        for name, rows in {"pago_atencion": payments, "atencion": visits, "paciente": people,
+                           "especialidad": [(1, "Dermatología")]}.items()
+    }
+    fines = late_payment_fines_from_bands(*frames.values(), bands)
+    assert sorted((r.ate_id, r.dias_morosidad, r.monto_multa) for r in fines.collect()) == [
+        (0, 10, 11820), (1, 10, 12000), (2, 10, None), (3, 10, 12000)]
 
 
 def test_deferral_hand_cases(spark):
@@ -184,7 +206,8 @@ def test_dense_positions_and_repeated_rows(spark):
     assert [r.pos for r in rows] == list(range(1, 5001))
     assert [(r.k, r.id) for r in rows] == sorted((r.k, r.id) for r in rows)
     dup = spark.createDataFrame([(1, None), (1, None), (2, "a"), (2, "a"), (2, "a"), (3, "b")], "a int, b string")
-    assert repeated_row_count(dup).first()[0] == 3
+    audit = {r.regla: r.valor for r in table_audit("t", dup).collect()}
+    assert audit["filas_repetidas"] == 3
 
 
 def test_top_visit_count_excludes_ties(spark):

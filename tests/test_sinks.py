@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from rulebatch.plans import deferral, loyalty
+from rulebatch.plans import deferral, loyalty, service
+from rulebatch.schemas import COMMUNITY_SERVICE_SCHEMA
 from rulebatch.sinks import jobs
 from rulebatch.sinks.snapshots import SnapshotStore
 from rulebatch.sources.tables import Tables, read_table
@@ -24,6 +25,27 @@ def test_points_rerun_leaves_the_same_table(spark, scratch_dir):
     assert once == rows_of(loyalty.run_loyalty_points(spark, ROOT))
 
 
+def test_bank_batch_publishes_both_tables_and_rejects(spark, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir)
+    requests = Tables(spark, ROOT).credito_cliente.limit(20).select(
+        "nro_cliente", "nro_solic_credito", F.lit(1).alias("cant_postergar")
+    )
+    jobs.bank_batch_job(spark, ROOT, store, requests)
+    result = deferral.run_deferral(spark, ROOT, requests)
+    assert rows_of(store.current("cliente_todosuma")) == rows_of(loyalty.run_loyalty_points(spark, ROOT))
+    assert rows_of(store.current("cuota_credito_cliente")) == rows_of(result.table)
+    assert rows_of(store.current("rechazos_postergacion")) == rows_of(result.rejects)
+    assert store.current("rechazos_puntos").count() == loyalty.run_loyalty_point_rejects(spark, ROOT).count()
+
+
+def test_community_service_has_its_declared_schema(spark, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir)
+    jobs.community_service_job(spark, ROOT, store)
+    written = store.current("medico_servicio_comunidad")
+    assert written.schema == COMMUNITY_SERVICE_SCHEMA
+    assert written.count() == service.run_community_service_assignment(spark, ROOT).count()
+
+
 def test_deferral_writes_a_new_snapshot(spark, scratch_dir):
     store = SnapshotStore(spark, scratch_dir)
     t = Tables(spark, ROOT)
