@@ -6,7 +6,7 @@ command line (``python -m rulebatch``) and the test suite use this table.
 
 from __future__ import annotations
 
-from rulebatch.plans import close, deferral, fines, loyalty, portfolio, quality, risk, service, staff
+from rulebatch.plans import arrears, close, deferral, fines, loyalty, portfolio, quality, risk, service, staff, statements
 from rulebatch.streaming import jobs as streams
 
 REPORTS = {
@@ -33,6 +33,7 @@ REPORTS = {
     "payment_load_lag": fines.run_payment_load_lag,
     "approx_fine_quantiles": fines.run_approx_fine_quantiles,
     "patient_roster": fines.run_patient_roster,
+    "patient_account_statement": statements.run_patient_account_statement,
     # clinic: community service and visits
     "community_service_assignment": service.run_community_service_assignment,
     "doctor_visit_counts": service.run_doctor_visit_counts,
@@ -62,6 +63,7 @@ REPORTS = {
     "credit_orphans": portfolio.run_credit_orphans,
     "installment_dedup": portfolio.run_installment_dedup,
     "installment_schedule_faults": portfolio.run_installment_schedule_faults,
+    "loan_delinquency_migration": arrears.run_loan_delinquency_migration,
     # quality
     "input_constraint_audit": quality.run_input_constraint_audit,
     "visit_quarantine": quality.run_visit_quarantine,

@@ -30,6 +30,32 @@ SELECT CAST(year(fecha_pago) AS INTEGER) AS anno, ate_id, pac_run, dias_morosida
        especialidad_atencion, monto_multa
 FROM fines"""
 
+PATIENT_ACCOUNT_STATEMENT_SQL = f"""WITH {fines_cte(2020, 2025)},
+visits AS (SELECT ate_id, pac_run, costo FROM atencion WHERE fecha_atencion < TIMESTAMP '2025-07-01'),
+bills AS (
+  SELECT v.pac_run, b.monto_a_cancelar AS amount, b.fecha_venc_pago < TIMESTAMP '2025-07-01' AS due,
+         coalesce(b.fecha_pago <= TIMESTAMP '2025-07-01', false) AS paid
+  FROM (SELECT DISTINCT * FROM pago_atencion) b JOIN visits v USING (ate_id)
+),
+by_patient AS (
+  SELECT pac_run, sum(amount) AS facturado, sum(amount) FILTER (paid) AS pagado,
+         sum(amount) FILTER (NOT paid AND due) AS vencido, sum(amount) FILTER (NOT paid AND NOT due) AS por_vencer
+  FROM bills GROUP BY pac_run
+),
+seen AS (
+  SELECT pac_run, count(*) AS n, sum(costo) FILTER (ate_id NOT IN (SELECT ate_id FROM pago_atencion WHERE ate_id IS NOT NULL)) AS unbilled
+  FROM visits GROUP BY pac_run
+),
+fined AS (
+  SELECT f.pac_run, sum(f.monto_multa) AS multas FROM fines f JOIN visits v USING (ate_id)
+  WHERE f.fecha_pago <= TIMESTAMP '2025-07-01' GROUP BY f.pac_run
+)
+SELECT p.pac_run, CAST(coalesce(n, 0) AS BIGINT) AS n_visitas, CAST(coalesce(facturado, 0) AS BIGINT) AS facturado,
+       CAST(coalesce(pagado, 0) AS BIGINT) AS pagado, CAST(coalesce(vencido, 0) AS BIGINT) AS vencido,
+       CAST(coalesce(por_vencer, 0) AS BIGINT) AS por_vencer, CAST(coalesce(unbilled, 0) AS BIGINT) AS sin_facturar,
+       CAST(coalesce(multas, 0) AS BIGINT) AS multas
+FROM paciente p LEFT JOIN seen USING (pac_run) LEFT JOIN by_patient USING (pac_run) LEFT JOIN fined USING (pac_run)"""
+
 FINES_BY_SPECIALITY_SQL = f"""WITH {fines_cte(2024)}
 SELECT especialidad_atencion, CAST(count(*) AS BIGINT) AS n_pagos,
        CAST(sum(dias_morosidad) AS BIGINT) AS dias_total, CAST(sum(monto_multa) AS BIGINT) AS multa_total
