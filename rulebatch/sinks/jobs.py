@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rulebatch.operators.relational import upsert_by_key
-from rulebatch.plans import close, deferral, fines, loyalty, quality, service, staff
+from rulebatch.plans import close, deferral, fines, loyalty, payments, quality, service, staff
 from rulebatch.plans.loyalty import POINTS_COLUMNS
 from rulebatch.schemas import COMMUNITY_SERVICE_SCHEMA, INPUT_SCHEMAS
 from rulebatch.sinks.snapshots import SnapshotStore
@@ -60,6 +60,19 @@ def deferral_job(spark: SparkSession, root: str, store: SnapshotStore, requests:
     return {"version": version}
 
 
+def payment_posting_job(spark: SparkSession, root: str, store: SnapshotStore, batch: DataFrame,
+                        as_of=loyalty.DEFAULT_AS_OF) -> dict:
+    """Post a batch of loan payments to the current installment snapshot (or the
+    stored input table the first time); the new snapshot and the unused money land
+    in one commit. Each call posts its batch, so a batch is handed over once."""
+    installments = store.current("cuota_credito_cliente")
+    if installments is None:
+        installments = Tables(spark, root).cuota_credito_cliente
+    result = payments.post_payments(batch, installments, as_of)
+    version = store.commit({"cuota_credito_cliente": result.table, "pagos_sin_usar": result.unused})
+    return {"version": version}
+
+
 def bank_batch_job(spark: SparkSession, root: str, store: SnapshotStore, requests: DataFrame,
                    as_of=loyalty.DEFAULT_AS_OF) -> dict:
     """The bank's whole batch: loyalty points for all customers, then the deferral

@@ -104,3 +104,22 @@ def test_dedup_reports_dropped_rows(spark, scratch_dir):
     cuotas = read_table(spark, data_root("odd"), "cuota_credito_cliente")
     dropped = jobs.dedup_job(cuotas, os.path.join(scratch_dir, "dedup"))
     assert dropped == cuotas.count() - cuotas.dropDuplicates().count()
+
+
+def test_payments_fill_the_oldest_debt_and_the_rest_is_set_aside(spark, scratch_dir):
+    stored = SnapshotStore(spark, scratch_dir)
+    rows = [(1, 1, "2025-01-01", 100, None, None), (1, 2, "2025-02-01", 100, 30, 70), (1, 3, "2025-03-01", 100, None, 100),
+            (2, 1, "2025-01-01", 50, 50, 0)]
+    table = spark.createDataFrame(rows, "loan long, n int, due string, value long, paid long, rest long").selectExpr(
+        "loan AS nro_solic_credito", "n AS nro_cuota", "CAST(due AS timestamp_ntz) AS fecha_venc_cuota",
+        "value AS valor_cuota", "CAST(NULL AS timestamp_ntz) AS fecha_pago_cuota", "paid AS monto_pagado",
+        "rest AS saldo_por_pagar", "CAST(NULL AS int) AS cod_forma_pago",
+    )
+    stored.commit({"cuota_credito_cliente": table.unionByName(table.limit(1))})
+    batch = spark.createDataFrame([(1, 100), (1, 20), (1, -5), (2, 7), (3, 9), (4, None)], "nro_solic_credito long, monto long")
+    jobs.payment_posting_job(spark, ROOT, stored, batch)
+    new = stored.current("cuota_credito_cliente").orderBy("nro_solic_credito", "nro_cuota")
+    got = [(r.nro_solic_credito, r.nro_cuota, r.monto_pagado, r.saldo_por_pagar, r.fecha_pago_cuota is None) for r in new.collect()]
+    assert got == [(1, 1, 100, 0, False), (1, 2, 50, 50, False), (1, 3, None, 100, True), (2, 1, 50, 0, True)]
+    unused = stored.current("pagos_sin_usar").orderBy("nro_solic_credito").collect()
+    assert [tuple(r) for r in unused] == [(2, 7), (3, 9)]
