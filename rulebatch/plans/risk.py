@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +55,21 @@ def payment_features(
     )
 
 
-def fit_risk_model(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    stages = [
-        StringIndexer(inputCol="especialidad", outputCol="esp_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["esp_idx"], outputCols=["esp_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC, outputCol="numeric", handleInvalid="keep"),
-        StandardScaler(inputCol="numeric", outputCol="numeric_scaled"),
-        VectorAssembler(inputCols=["numeric_scaled", "esp_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50),
-    ]
-    return Pipeline(stages=stages).fit(features.where(F.col("label").isNotNull()))
+def fit_risk_model(features: DataFrame, especialidad: DataFrame, reg_param: float = 0.01) -> PipelineModel:
+    """Only the regression reads the payments; speciality codes come from their table.
+
+    The regression standardises its features by itself.
+    """
+    codes = especialidad.select(F.col("esp_id").cast("string").alias("especialidad"))
+    coding = Pipeline(
+        stages=[
+            StringIndexer(inputCol="especialidad", outputCol="esp_idx", handleInvalid="keep"),
+            OneHotEncoder(inputCols=["esp_idx"], outputCols=["esp_vec"], handleInvalid="keep"),
+        ]
+    ).fit(codes)
+    assembler = VectorAssembler(inputCols=[*NUMERIC, "esp_vec"], outputCol="features", handleInvalid="keep")
+    regression = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
+    return Pipeline(stages=[coding, assembler, regression]).fit(features.where(F.col("label").isNotNull()))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def late_payment_risk(
 ) -> DataFrame:
     """Open payments with their probability of being paid late."""
     features = payment_features(pago_atencion, atencion, paciente, especialidad)
-    model = fit_risk_model(features)
+    model = fit_risk_model(features, especialidad)
     return score(model, features.where(F.col("fecha_pago").isNull()))
 
 

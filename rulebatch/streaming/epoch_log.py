@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rulebatch.sinks.snapshots import SnapshotStore
+
 EPOCH = "epoch"
 
 
@@ -17,6 +19,10 @@ class EpochLog:
     Writing a batch overwrites its own folder, so a batch replayed after a
     failure replaces its earlier partial output instead of adding to it. The
     current table holds, for each key, the row of the latest batch.
+
+    ``compact`` settles all batches but the latest, which a restart may replay, in
+    one snapshot beside the log. Later reads start from it and skip the batches it
+    covers, whose folders may then be removed by whoever keeps the storage.
     """
 
     def __init__(self, path: str, schema: T.StructType, keys: Sequence[str]):
@@ -34,11 +40,28 @@ class EpochLog:
         )
 
     def current(self, spark: SparkSession) -> DataFrame:
-        logged = spark.read.schema(
-            T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType())])
-        ).parquet(self.path)
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = logged.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(EPOCH)).alias("_row")
-        )
+        return self._latest(self._rows(spark)).drop(EPOCH)
+
+    def compact(self, spark: SparkSession) -> None:
+        rows = self._rows(spark)
+        newest = rows.agg(F.max(EPOCH)).first()[0]
+        if newest is not None:
+            self._settled(spark).commit({"rows": self._latest(rows.where(F.col(EPOCH) < newest))})
+
+    def _settled(self, spark: SparkSession) -> SnapshotStore:
+        return SnapshotStore(spark, f"{self.path}_settled")
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        """The settled rows and those of all later batches."""
+        schema = T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType())])
+        logged = spark.read.schema(schema).parquet(self.path)
+        settled = self._settled(spark).current("rows")
+        until = None if settled is None else settled.agg(F.max(EPOCH)).first()[0]
+        if until is None:
+            return logged
+        return logged.where(F.col(EPOCH) > until).unionByName(settled)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])

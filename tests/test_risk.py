@@ -18,7 +18,7 @@ def test_held_out_predictions_are_calibrated(spark):
     features = risk.payment_features(t.pago_atencion, t.atencion, t.paciente, t.especialidad)
     labelled = features.where(F.col("label").isNotNull())
     train, held_out = labelled.randomSplit([0.7, 0.3], seed=17)
-    model = risk.fit_risk_model(train)
+    model = risk.fit_risk_model(train, t.especialidad)
     scored = model.transform(held_out).select(
         "label", vector_to_array("probability")[1].alias("p")
     )
@@ -58,7 +58,7 @@ def test_model_learns_a_planted_signal(spark):
     )
     features = risk.payment_features(pago, atencion, paciente, especialidad)
     train, held_out = features.randomSplit([0.7, 0.3], seed=3)
-    model = risk.fit_risk_model(train)
+    model = risk.fit_risk_model(train, especialidad)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
     assert auc > 0.75
 

@@ -4,10 +4,12 @@ a stop and restart neither double-counts nor loses rows."""
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rulebatch.plans import fines, loyalty
 from rulebatch.sources.tables import read_table
 from rulebatch.streaming import jobs
+from rulebatch.streaming.epoch_log import EpochLog
 from tests.conftest import data_root, rows_of
 
 ROOT = data_root("sf0.001")
@@ -78,3 +80,20 @@ def test_points_stream_settles_to_batch(spark, scratch_dir):
         "nro_cliente", "monto_solic_creditos", "monto_pesos_todosuma"
     )
     assert rows_of(jobs.settled_loyalty_points(spark, out, cliente, tipo)) == rows_of(expected)
+
+
+def test_compaction_leaves_the_settled_table_unchanged(spark, scratch_dir):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+    log = EpochLog(f"{scratch_dir}/log", schema, ["k"])
+    log.initialise(spark)
+    log.compact(spark)
+    for epoch, rows in enumerate([[(1, 1), (2, 1)], [(1, 2), (None, 5)], [(3, 1)]]):
+        log.write(spark.createDataFrame(rows, schema), epoch)
+    before = rows_of(log.current(spark))
+    assert len(before) == 4
+    log.compact(spark)
+    assert rows_of(log.current(spark)) == before
+    log.write(spark.createDataFrame([(3, 7)], schema), 2)  # a restart replays the latest batch
+    log.write(spark.createDataFrame([(2, 9)], schema), 3)
+    log.compact(spark)
+    assert sorted((r.k or 0, r.n) for r in log.current(spark).collect()) == [(0, 5), (1, 2), (2, 9), (3, 7)]
