@@ -1,18 +1,22 @@
 """Main text of web pages by a style tree of each site.
 
 Pages of one host share their frame: menus, notices, footers. All pages of a host
-are merged into one tree, whose nodes are elements with their styles (tag, class
-and role) and place. For each node two entropies over the host's pages tell how
-much it matters:
+are merged into one tree, whose nodes are branches: elements that divide a page, with
+their styles (tag, class and role) and place. Headings, paragraphs and lists are not
+judged one by one but with the branch they stand in, so a subheading that every page
+has stays with its article. For each branch two entropies over the host's pages tell
+how much it matters:
 
 * content: a text that stands on every page says nothing about any of them;
 * presentation: a branch that always has the same children is likely a frame.
 
-Branches of low importance are cut from every page. What remains are the texts of
-the page itself. Elements whose name or class says what they are (navigation,
+The texts of branches of low importance are cut from every page; branches inside them
+are judged on their own. Pages with equal texts count once, so an article isn't taken
+for a frame because it was copied. What stands in an article or main element is never
+cut for its importance. Elements whose name or class says what they are (navigation,
 forms, comments and so on) go too, which also serves hosts with few pages.
 
-Counts are summed by node and text before they are shuffled, so a host with a
+Equal pages and equal texts are joined before they are shuffled, so a host with a
 third of all pages is spread over many tasks.
 
 Defined results: null or empty pages have an empty text; a page without a host
@@ -24,7 +28,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,7 +38,7 @@ from pyspark.sql import types as T
 
 from rulebatch.llm.words import slices
 
-#: Pages of a host that have to hold a node before its importance is believed.
+#: Different pages of a host that have to hold a branch before its importance is believed.
 LEAST_PAGES = 4
 #: Importance, from 0 to 1, below which a branch is cut.
 LEAST_IMPORTANCE = 0.2
@@ -56,6 +59,9 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 _CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are part of the text around them.
+_TEXT = _INLINE | _HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption".split())
 _NAMED_TAGS = frozenset("nav footer aside form button select textarea dialog head menu".split())
 _NAMED_STYLES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
@@ -71,29 +77,45 @@ def _named(tag: str, styles: list[str], inside: list) -> bool:
     return tag not in ("html", "body", "article", "main") and not _NAMED_STYLES.isdisjoint(styles)
 
 
+def _divides(tag: str, styles: list[str], top: bool) -> bool:
+    """Whether an element is a branch; at the ``top`` of a page lists and styled paragraphs are, too."""
+    if top:
+        return tag not in _INLINE and tag not in _HEADINGS and (tag != "p" or bool(styles))
+    return tag not in _TEXT
+
+
 class Page:
-    """Blocks of text of one page, each with the nodes that it stands in.
+    """Texts of one page, each with the branch that it stands in.
 
-    ``blocks`` are pairs of text and the tuple of nodes around it; ``children`` gives
-    the styles of each node's children in order; ``named`` are nodes that say that
-    they are no content, ``whole`` those that hold the whole page and are never cut. Nodes are numbered by their host and path.
+    ``blocks`` are pairs of text and branch, without named elements; the branch is None
+    inside an article or main element. ``children`` gives the styles of the elements in
+    each branch in order. Branches are numbered by their host and path.
     """
 
     def __init__(self, host: str, source: str | None):
-        self.blocks: list[tuple[str, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int | None]] = []
         self.children: dict[int, list[str]] = {}
         self.named: set[int] = set()
-        self.whole: set[int] = set()
-        self._stack: list[tuple[str, int, str]] = []
+        self._stack: list[tuple[str, int, str, int]] = []
         self._parts: list[str] = []
+        self._opened = 0
         self._host = host
+        self._top = {self._number(host)}
         if source:
             self._read(source)
 
+    @staticmethod
+    def _number(path: str) -> int:
+        return xxhash.xxh64_intdigest(path) >> 1
+
+    def _branch(self) -> int:
+        return self._stack[-1][1] if self._stack else self._number(self._host)
+
     def _flush(self) -> None:
         text = " ".join(html.unescape("".join(self._parts)).split())
-        if text:
-            self.blocks.append((text, tuple(e[1] for e in self._stack if e[0] not in _INLINE)))
+        if text and self.named.isdisjoint(e[3] for e in self._stack):
+            own = any(e[0] in ("article", "main") for e in self._stack)
+            self.blocks.append((text, None if own else self._branch()))
         self._parts.clear()
 
     def _open(self, tag: str, attributes: str) -> None:
@@ -102,15 +124,16 @@ class Page:
         styles = [w for m in _STYLE.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w]
         style = ".".join([tag, *styles])
         path = f"{self._stack[-1][2]}/{style}" if self._stack else f"{self._host} {style}"
-        node = xxhash.xxh64_intdigest(path) >> 1
-        if self._stack:
-            self.children[self._stack[-1][1]].append(style)
-        self.children.setdefault(node, [])
-        if _named(tag, styles, self._stack):
-            self.named.add(node)
+        branch = self._branch()
+        self.children.setdefault(branch, []).append(style)
+        if _divides(tag, styles, branch in self._top):
+            branch = self._number(path)
         if tag in ("html", "body"):
-            self.whole.add(node)
-        self._stack.append((tag, node, path))
+            self._top.add(branch)
+        self._opened += 1
+        if _named(tag, styles, self._stack):
+            self.named.add(self._opened)
+        self._stack.append((tag, branch, path, self._opened))
 
     def _close(self, tag: str) -> None:
         for place in range(len(self._stack) - 1, -1, -1):
@@ -140,9 +163,8 @@ class Page:
         self._flush()
 
     def text(self, cut: set[int]) -> str:
-        named = [(t, nodes) for t, nodes in self.blocks if self.named.isdisjoint(nodes)]
-        kept = [t for t, nodes in named if cut.isdisjoint(nodes)]
-        return "\n".join(kept or [t for t, _ in named])
+        kept = [text for text, branch in self.blocks if branch not in cut]
+        return "\n".join(kept or [text for text, _ in self.blocks])
 
 
 def _host(url: Column) -> Column:
@@ -151,36 +173,31 @@ def _host(url: Column) -> Column:
 
 
 def style_tree(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
-    """Importance of each node of each host's tree: site, node, pages, importance."""
+    """Importance of each branch of each host's tree: site, node, pages, importance."""
+    mark = pa.struct([("node", pa.int64()), ("kind", pa.int32()), ("feature", pa.int64())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            counts: Counter = Counter()
+            found = {}
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 page = Page(host, source)
-                branches = page.children.keys() - page.whole
-                seen = {(node, 0, xxhash.xxh64_intdigest(" ".join(page.children[node])) >> 1) for node in branches}
-                for text, nodes in page.blocks:
-                    feature = xxhash.xxh64_intdigest(text) >> 1
-                    seen.update((node, 1, feature) for node in nodes if node not in page.whole)
-                site = xxhash.xxh64_intdigest(host, 42) >> 1  # the seed of Spark's xxhash64
-                counts.update((site, *x) for x in seen)
-            if counts:
-                sites, nodes, kinds, features = zip(*counts)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "site": sites,
-                        "node": nodes,
-                        "kind": pa.array(kinds, pa.int32()),
-                        "feature": features,
-                        "n": pa.array(counts.values(), pa.int64()),
-                    }
-                )
+                marks = {(branch, 1, xxhash.xxh64_intdigest(text) >> 1) for text, branch in page.blocks if branch is not None}
+                for branch in {m[0] for m in marks}:
+                    marks.add((branch, 0, xxhash.xxh64_intdigest(" ".join(page.children.get(branch, []))) >> 1))
+                if marks:
+                    site = xxhash.xxh64_intdigest(host, 42) >> 1  # the seed of Spark's xxhash64
+                    texts = xxhash.xxh64_intdigest("\n".join(text for text, _ in page.blocks)) >> 1
+                    found[site, texts] = [dict(zip(("node", "kind", "feature"), m)) for m in sorted(marks)]
+            if found:
+                sites, texts = zip(*found)
+                yield pa.RecordBatch.from_pydict({"site": sites, "texts": texts, "marks": pa.array(found.values(), pa.list_(mark))})
 
     rows = pages.select(_host(F.col(url_col)).alias("host"), F.col(html_col).cast("string"))
-    counts = rows.mapInArrow(count, "site long, node long, kind int, feature long, n long")
+    marks = rows.mapInArrow(read, "site long, texts long, marks array<struct<node: long, kind: int, feature: long>>")
+    different = marks.groupBy("site", "texts").agg(F.min("marks").alias("marks"))
+    counts = different.select("site", F.inline("marks"))
     n = F.col("n").cast("double")
-    by_feature = counts.groupBy("site", "node", "kind", "feature").agg(F.sum("n").alias("n"))
+    by_feature = counts.groupBy("site", "node", "kind", "feature").agg(F.count("*").alias("n"))
     shape, content = F.col("kind") == 0, F.col("kind") == 1
     sums = by_feature.groupBy("site", "node").agg(
         F.sum(F.when(shape, n)).alias("pages"),

@@ -43,3 +43,26 @@ def test_broken_markup():
     assert text('<div title="a > b">one<p>two</div>three</p><!-- open') == "one\ntwo\nthree"
     assert text("<p class='comment'>no</p><aside>no</aside><section id=main>yes</section>") == "yes"
     assert text("<ul><li>a<li>b</ul><style>p{}") == "a\nb"
+
+
+def texts(spark, sources):
+    rows = [(f"https://h.example/{i}", source) for i, source in enumerate(sources)]
+    got = extract_main_text(spark.createDataFrame(rows, "url string, html string").repartition(4)).collect()
+    return [r.text for r in sorted(got, key=lambda r: int(r.url.rsplit("/", 1)[1]))]
+
+
+def test_an_article_copied_within_a_host_stays_whole(spark):
+    page = "<body><div class=top>Home</div><div class=c1><h1>Title {0}</h1>{1}</div></body>"
+    long = [f"Part {i} of the long one" for i in range(30)]
+    sources = [page.format(0, "".join(f"<p>{x}</p>" for x in long))] * 300 + [page.format(i, f"<p>Short {i}") for i in (1, 2, 3)]
+    assert texts(spark, sources) == ["\n".join(["Title 0", *long])] * 300 + [f"Title {i}\nShort {i}" for i in (1, 2, 3)]
+
+
+def test_subheadings_of_every_page_stay_and_menus_go(spark):
+    page = (
+        "<body><div class=wrap><div class=top><ul><li>Home<li>About</ul></div>"
+        "<{0}><h1>Dish {1}</h1><h2>Ingredients</h2><p>flour {1}</p><h2>Steps</h2><ul><li>Wash your hands<li>bake {1}</ul></{0}></div>"
+    )
+    for tag in ("div", "article"):
+        want = "Dish {0}\nIngredients\nflour {0}\nSteps\nWash your hands\nbake {0}"
+        assert texts(spark, [page.format(tag, i) for i in range(12)]) == [want.format(i) for i in range(12)]
