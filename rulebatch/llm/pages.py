@@ -14,7 +14,8 @@ The texts of branches of low importance are cut from every page; branches inside
 are judged on their own. Pages with equal texts count once, so an article isn't taken
 for a frame because it was copied. What stands in an article or main element is never
 cut for its importance. Elements whose name or class says what they are (navigation,
-forms, comments and so on) go too, which also serves hosts with few pages.
+forms, comments and so on) go too, which also serves hosts with few pages. They stay if
+they hold the page's main or article element, or if a page has no text besides them.
 
 Equal pages and equal texts are joined before they are shuffled, so a host with a
 third of all pages is spread over many tasks.
@@ -67,14 +68,15 @@ _NAMED_STYLES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notification pager "
     "pagination popup promo promotion related respond share sidebar social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "widget comment-list comments-area cookie-banner cookie-notice main-navigation nav-menu related-posts share-buttons "
+    "site-footer site-header site-navigation social-links".split()
 )
 
 
-def _named(tag: str, styles: list[str], inside: list) -> bool:
+def _named(tag: str, names: list[str], inside: list) -> bool:
     if tag in _NAMED_TAGS or (tag == "header" and not any(e[0] in ("article", "main") for e in inside)):
         return True
-    return tag not in ("html", "body", "article", "main") and not _NAMED_STYLES.isdisjoint(styles)
+    return tag not in ("html", "body", "article", "main") and not _NAMED_STYLES.isdisjoint(names)
 
 
 def _divides(tag: str, styles: list[str], top: bool) -> bool:
@@ -87,7 +89,7 @@ def _divides(tag: str, styles: list[str], top: bool) -> bool:
 class Page:
     """Texts of one page, each with the branch that it stands in.
 
-    ``blocks`` are pairs of text and branch, without named elements; the branch is None
+    ``blocks`` are pairs of text and branch, without those of named elements; the branch is None
     inside an article or main element. ``children`` gives the styles of the elements in
     each branch in order. Branches are numbered by their host and path.
     """
@@ -95,7 +97,10 @@ class Page:
     def __init__(self, host: str, source: str | None):
         self.blocks: list[tuple[str, int | None]] = []
         self.children: dict[int, list[str]] = {}
-        self.named: set[int] = set()
+        self._found: list[tuple[str, int | None, frozenset[int]]] = []
+        self._articles: list[tuple[str, frozenset[int]]] = []
+        self._named: set[int] = set()
+        self._frames: set[int] = set()
         self._stack: list[tuple[str, int, str, int]] = []
         self._parts: list[str] = []
         self._opened = 0
@@ -103,6 +108,7 @@ class Page:
         self._top = {self._number(host)}
         if source:
             self._read(source)
+            self._choose()
 
     @staticmethod
     def _number(path: str) -> int:
@@ -113,15 +119,32 @@ class Page:
 
     def _flush(self) -> None:
         text = " ".join(html.unescape("".join(self._parts)).split())
-        if text and self.named.isdisjoint(e[3] for e in self._stack):
+        if text:
             own = any(e[0] in ("article", "main") for e in self._stack)
-            self.blocks.append((text, None if own else self._branch()))
+            self._found.append((text, None if own else self._branch(), self._around()))
         self._parts.clear()
 
+    def _around(self) -> frozenset[int]:
+        """The named elements that are open."""
+        return frozenset(e[3] for e in self._stack if e[3] in self._named)
+
+    def _choose(self) -> None:
+        """Leave out named elements, but none that holds the page's own text."""
+        articles = [around for tag, around in self._articles if tag == "main"] or [around for _, around in self._articles]
+        least = min(map(len, articles), default=0)
+        holders = frozenset().union(*(around for around in articles if len(around) == least))
+        found = [(text, branch, around - holders) for text, branch, around in self._found]
+        if all(around for *_, around in found):
+            found = [x for x in found if self._frames.isdisjoint(x[2])]
+            least = min((len(around) for *_, around in found), default=0)
+            found = [(text, branch, ()) for text, branch, around in found if len(around) == least]
+        self.blocks = [(text, branch) for text, branch, around in found if not around]
+
     def _open(self, tag: str, attributes: str) -> None:
         if tag in _CLOSES_ITSELF or (tag not in _INLINE and any(e[0] == "p" for e in self._stack)):
             self._close("p" if tag not in _CLOSES_ITSELF else tag)
-        styles = [w for m in _STYLE.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w]
+        names = [w for m in _STYLE.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()]
+        styles = [w for name in names for w in re.split(r"[^a-z]+", name) if w]
         style = ".".join([tag, *styles])
         path = f"{self._stack[-1][2]}/{style}" if self._stack else f"{self._host} {style}"
         branch = self._branch()
@@ -131,8 +154,12 @@ class Page:
         if tag in ("html", "body"):
             self._top.add(branch)
         self._opened += 1
-        if _named(tag, styles, self._stack):
-            self.named.add(self._opened)
+        if tag in ("article", "main"):
+            self._articles.append((tag, self._around()))
+        if _named(tag, names, self._stack):
+            self._named.add(self._opened)
+            if tag != "form" and _named(tag, [], self._stack):
+                self._frames.add(self._opened)
         self._stack.append((tag, branch, path, self._opened))
 
     def _close(self, tag: str) -> None:

@@ -66,3 +66,14 @@ def test_subheadings_of_every_page_stay_and_menus_go(spark):
     for tag in ("div", "article"):
         want = "Dish {0}\nIngredients\nflour {0}\nSteps\nWash your hands\nbake {0}"
         assert texts(spark, [page.format(tag, i) for i in range(12)]) == [want.format(i) for i in range(12)]
+
+
+def test_names_do_not_remove_the_text_of_a_page():
+    text = lambda source: Page("h", source).text(set())
+    aside = "<div class='sidebar'>no</div><div class='a comments'><article>no</article></div>"
+    for name in ("content has-sidebar", "elementor-widget-theme-post-content", "widget"):
+        assert text(f"<body><div class='{name}'><article><p>yes</article></div></body>") == "yes"
+        assert text(f"<body><div class='{name}'><h1>yes</h1><p>all</div><nav>no</nav></body>") == "yes\nall"
+    assert text(f"<form id=page><nav>no</nav><main>yes{aside}</main>{aside}</form>") == "yes"
+    assert text("<form id=page><nav>no</nav><div>yes</div><div class='sidebar'>no</div></form>") == "yes"
+    assert text("<nav>no</nav><footer>no</footer>") == ""
