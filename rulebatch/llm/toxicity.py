@@ -5,8 +5,10 @@ The model adds a weight for each term and the product of two short vectors for e
 pair of terms. Pairs matter where two terms are harmless alone, such as an insult
 and the mention of a group, which a sum of single weights can't tell.
 
-Terms that differ clearly between the two labels in the sample take part; all
-others have no weight, so a long text is not judged by its length. The model is
+Terms that differ clearly between the two labels in the sample take part, alone or
+next to another term: a common word may be harmless everywhere but beside one other.
+Such pairs are looked for where a first fit on single terms leaves toxic texts unclear.
+All other terms have no weight, so a long text is not judged by its length. The model is
 fitted on a bounded sample and has a fixed size; scoring runs over the texts where
 they lie.
 
@@ -37,6 +39,11 @@ FACTORS = 8
 #: Chi-squared value from which a term takes part; chance passes it once in millions.
 CLEAR = 28.0
 LEAST_TEXTS = 4
+#: Likelihood (as a negative logarithm) of a pair's labels by chance from which its terms take part;
+#: among the tens of millions of pairs of a sample none should pass by chance.
+PAIR_CLEAR = 25.0
+#: Score from which a toxic text needs no further terms.
+EXPLAINED = 0.9
 PREDICT_FROM = 0.3
 
 
@@ -78,22 +85,96 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def _counts(found: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All terms in order, and how many texts and toxic texts have each."""
+    terms, counts = np.unique(np.concatenate(found), return_counts=True)
+    both = np.zeros(len(terms))
+    toxic, times = np.unique(np.concatenate([x for x, label in zip(found, labels) if label]), return_counts=True)
+    both[np.searchsorted(terms, toxic)] = times
+    return terms, counts, both
+
+
+def _columns(place: np.ndarray, row: np.ndarray, first: int, last: int, rows: int) -> np.ndarray:
+    """Which rows have the terms ``first`` to ``last``, from pairs of term and row in order."""
+    a, b = np.searchsorted(place, (first, last))
+    x = np.zeros((rows, last - first), dtype=np.float32)
+    x[row[a:b], place[a:b] - first] = 1
+    return x
+
+
+def paired_terms(found: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Terms that are clearly more toxic together than each is alone, clearest pairs first.
+
+    A pair's toxic texts also count for its terms, so one term of each pair is at least
+    a little more toxic than the average; only pairs with such a term are looked at.
+    """
+    if not labels.any():
+        return np.zeros(0, np.uint32)
+    share, width = labels.mean(), 1024
+    terms, counts, toxic = _counts(found, labels)
+    able = np.flatnonzero(-toxic * np.log(share) >= PAIR_CLEAR)
+    counts, toxic = counts[able], toxic[able]
+    rate = np.maximum(toxic / counts, share)
+    raised = toxic - counts * share >= 2 * np.sqrt(counts * share * (1 - share))
+    order = np.argsort(~raised, kind="stable")
+    able, counts, rate = able[order], counts[order], rate[order]
+    number = np.full(len(terms), -1, dtype=np.int32)
+    number[able] = np.arange(len(able))
+    kept = [own[own >= 0] for own in (number[np.searchsorted(terms, x)] for x in found)] if len(able) else []
+    if not kept:
+        return np.zeros(0, np.uint32)
+    row = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x in kept])
+    place = np.concatenate(kept)
+    order = np.argsort(place, kind="stable")
+    place, row = place[order], row[order]
+    is_toxic = labels > 0
+    pairs = [np.zeros((3, 0))]
+    for a in range(0, int(raised.sum()), width):
+        until = min(a + width, int(raised.sum()))
+        left = _columns(place, row, a, until, len(found)).T.copy()
+        left_toxic = left[:, is_toxic]
+        for b in range(a, len(able), width):
+            right = _columns(place, row, b, min(b + width, len(able)), len(found))
+            both = left_toxic @ right[is_toxic]
+            alone = np.maximum(rate[a:until, None], rate[None, b : b + width])
+            i, j = np.nonzero(-both * np.log(alone) >= PAIR_CLEAR)
+            if not len(i):
+                continue
+            n, t, alone = (left @ right)[i, j].astype(float), both[i, j].astype(float), alone[i, j]
+            harmless = n - t
+            clear = t * np.log(t / n / alone) + harmless * np.log(np.maximum(harmless, 1e-9) / n / (1 - alone + 1e-9))
+            good = (t > n * alone) & (clear >= PAIR_CLEAR)
+            pairs.append(np.stack([clear[good], i[good] + a, j[good] + b]))
+    clear, a, b = np.concatenate(pairs, axis=1)
+    chosen = np.stack([a, b], axis=1)[np.argsort(-clear, kind="stable")].astype(int).ravel()
+    _, first = np.unique(chosen, return_index=True)
+    return terms[able[chosen[np.sort(first)]]]
+
+
 def fit(found: list[np.ndarray], labels: np.ndarray, steps: int = 200) -> FactorizationMachine:
     """Fit by Adam over the whole sample; ``found`` has the distinct terms of each text."""
     share = labels.mean() if len(labels) else 0.0
     bias = float(np.log((share + 1e-9) / (1 - share + 1e-9)))
     if share in (0.0, 1.0):
         return FactorizationMachine(bias, np.zeros(0, np.uint32), np.zeros(0), np.zeros((0, FACTORS)))
-    flat = np.concatenate(found)
-    terms, with_term = np.unique(flat, return_counts=True)
-    toxic = np.concatenate([x for x, label in zip(found, labels) if label])
-    both = np.zeros(len(terms))
-    toxic, times = np.unique(toxic, return_counts=True)
-    both[np.searchsorted(terms, toxic)] = times
+    terms, with_term, both = _counts(found, labels)
     spread = with_term * share * (1 - share) * (1 - with_term / len(labels)) + 1e-9
     clear = np.where(with_term >= LEAST_TEXTS, (both - with_term * share) ** 2 / spread, 0)
     chosen = np.argsort(-clear, kind="stable")[:MOST_TERMS]
     terms = terms[np.sort(chosen[clear[chosen] >= CLEAR])]
+    model, scores = _fit_terms(found, labels, terms, bias, steps)
+    unclear = np.flatnonzero((labels == 0) | (scores < EXPLAINED))
+    paired = paired_terms([found[i] for i in unclear], labels[unclear])
+    paired = paired[~np.isin(paired, terms)][:MOST_TERMS]
+    if len(paired):
+        model, _ = _fit_terms(found, labels, np.union1d(terms, paired), bias, steps)
+    return model
+
+
+def _fit_terms(
+    found: list[np.ndarray], labels: np.ndarray, terms: np.ndarray, bias: float, steps: int
+) -> tuple[FactorizationMachine, np.ndarray]:
+    """The machine over ``terms`` and its score of each text."""
     x = np.zeros((len(labels), len(terms)), dtype=np.float32)
     for row, own in enumerate(found):
         x[row] = np.isin(terms, own)
@@ -113,7 +194,9 @@ def fit(found: list[np.ndarray], labels: np.ndarray, steps: int = 200) -> Factor
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             p -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
-    return FactorizationMachine(float(params[0][0]), terms, params[1], params[2])
+    b, w, v = params
+    score = b + x @ w + ((x @ v) ** 2 - x @ v**2).sum(axis=1) / 2
+    return FactorizationMachine(float(b[0]), terms, w, v), 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
 def fit_toxicity(sample: DataFrame, text_col: str = "text") -> FactorizationMachine:

@@ -53,6 +53,22 @@ def test_pairs_of_harmless_terms_are_toxic(spark):
     assert accuracy(toxicity.score_toxicity(spark.createDataFrame(test, SCHEMA), model), test) > 0.97
 
 
+def test_rare_pairs_with_a_common_harmless_term_are_toxic(spark):
+    def rows(seed):
+        rng, found = random.Random(seed), []
+        for i in range(10_000):
+            common, other = i < 2000, i < 50 or i >= 9800
+            insult = 2000 <= i < 3050
+            words = [f"w{rng.randrange(3000)}" for _ in range(20)] + ["zork"] * common + ["blims"] * other + ["gnarfle"] * insult
+            found.append((i, " ".join(words), "x", int(i < 50 or insult)))
+        return found
+
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows(5), SCHEMA))
+    test = rows(6)
+    toxic = model.scores(pa.array([text for _, text, *_ in test])) >= toxicity.PREDICT_FROM
+    assert np.mean(toxic[:50]) > 0.9 and np.mean(toxic[50:2000]) < 0.01 and np.mean(toxic[9800:]) < 0.1
+
+
 def test_null_empty_and_unlabelled(spark):
     rows = spark.createDataFrame([(1, None, "x", 1), (2, "", "x", 1), (3, "\n\n", "x", 1)], SCHEMA)
     for fit, score in ((quality.fit_quality, quality.score_quality), (toxicity.fit_toxicity, toxicity.score_toxicity)):
