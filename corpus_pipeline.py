@@ -4,8 +4,8 @@ Each stage takes ``(spark, docs, root)`` and returns what it keeps, with the col
 of ``docs``; the last returns packed pieces. ``root`` holds the tables that stages
 look things up in: ``labels`` and ``benchmark``.
 
-A null or empty text passes every stage unless the quality model rejects it. Rows
-with one id are one document and stay or go together.
+A null or empty text passes every stage unless the quality model rejects it. Each row
+is a document of its own, also if its id is null or occurs again.
 """
 
 from __future__ import annotations
@@ -27,10 +27,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate group, the one with the smallest id; null ids come last."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_row", row)
+    groups = near_duplicates.near_duplicate_groups(keyed, "_row").where("n_shingles > 0")
+    rows = groups.groupBy(F.col("doc_id").alias("_row"), (F.col("doc_id") == F.col("component_id")).alias("first")).count()
+    marked = stored(rows.where("not first or count > 1"))
+    kept = keyed.join(marked, "_row", "left_anti").select(*docs.columns)
+    repeated = marked.where("first")
+    if repeated.isEmpty():  # spares another pass over the texts
+        return kept
+    return kept.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
