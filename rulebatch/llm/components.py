@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulebatch.session import stored
+from rulebatch.llm.storage import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -40,8 +40,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.llm.components import connected_components
+from rulebatch.llm.storage import stored
 from rulebatch.llm.words import between_blanks, mix, slices, split_words
-from rulebatch.session import stored
 
 WORDS = 5
 PERCENT = 80

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rulebatch.llm.storage import stored
 from rulebatch.llm.tokens import Tokenizer
 from rulebatch.llm.words import slices
-from rulebatch.session import stored
 
 SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 128

@@ -31,7 +31,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.session import stored
+from rulebatch.llm.storage import stored
 
 #: Share of false finds allowed among the strings reported as random.
 FALSE_SHARE = 0.01

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulebatch.session import stored
+from rulebatch.llm.storage import stored
 
 SHARDS = 24
 #: Rows numbered together when places within a shard are dealt out.

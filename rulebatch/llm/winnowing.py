@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rulebatch.llm.storage import stored
 from rulebatch.llm.words import letters_and_digits, slices, split_words
-from rulebatch.session import stored
 
 GRAM = 5
 WINDOW = 10
