@@ -6,8 +6,24 @@ command line (``python -m rulebatch``) and the test suite use this table.
 
 from __future__ import annotations
 
-from rulebatch.plans import arrears, close, deferral, fines, loyalty, portfolio, quality, risk, service, staff, statements
+from rulebatch.plans import (
+    arrears,
+    close,
+    collection,
+    debt,
+    deferral,
+    fines,
+    loyalty,
+    pathways,
+    portfolio,
+    quality,
+    risk,
+    service,
+    staff,
+    statements,
+)
 from rulebatch.streaming import jobs as streams
+from rulebatch.streaming import reminders
 
 REPORTS = {
     # bank
@@ -21,8 +37,13 @@ REPORTS = {
     "loyalty_points_history": loyalty.run_loyalty_points_history,
     "deferral_rate_by_product": deferral.run_deferral_rate_by_product,
     "last_installment_per_loan": deferral.run_last_installment_per_loan,
+    "loan_loss_provision": arrears.run_loan_loss_provision,
+    "customer_peak_debt": debt.run_customer_peak_debt,
     # clinic: fines
     "late_payment_fines": fines.run_late_payment_fines,
+    "payment_reminders_stream": reminders.run_payment_reminders_stream,
+    "bill_collection_curve": collection.run_bill_collection_curve,
+    "care_pathways": pathways.run_care_pathways,
     "daily_fine_rate": fines.run_daily_fine_rate,
     "late_payment_fines_backfill": fines.run_late_payment_fines_backfill,
     "fines_by_speciality": fines.run_fines_by_speciality,

@@ -8,10 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def blank_to_null(col: Column) -> Column:
-    return F.nullif(col, F.lit(""))
-
-
 def national_id(number: Column, check: Column) -> Column:
     """``number-check`` as text, e.g. ``12345678-K``; missing parts are empty."""
     return F.concat_ws("", number.cast("string"), F.lit("-"), check)
@@ -40,7 +36,3 @@ def substr_from_end(col: Column, back: int, length: int) -> Column:
 
 def first_chars(col: Column, length: int) -> Column:
     return F.substring(col, 1, length)
-
-
-def text_or_empty(col: Column) -> Column:
-    return F.coalesce(col.cast("string"), F.lit(""))

@@ -13,10 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def max_group_count(counts: DataFrame, count_col: str, name: str) -> DataFrame:
     """One row: the largest count, 0 when there are no groups."""
     return counts.agg(F.coalesce(F.max(count_col), F.lit(0)).cast("long").alias(name))

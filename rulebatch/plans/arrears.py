@@ -1,4 +1,4 @@
-"""How loans move between states of arrears from month to month.
+"""How loans move between states of arrears from month to month, and what that costs.
 
 An installment is open on the first of every month up to the month of its payment.
 So one row per loan and payment month, with the earliest due date and the value of
@@ -13,8 +13,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulebatch.functions.dates import whole_days
+from rulebatch.functions.dates import ntz, to_date_value, whole_days
 from rulebatch.plans.deferral import LOAN, clean_installments
+from rulebatch.plans.loyalty import DEFAULT_AS_OF
 from rulebatch.sources.tables import Tables
 
 FIRST_MONTH, LAST_MONTH = date(2020, 1, 1), date(2025, 6, 1)
@@ -78,6 +79,53 @@ def delinquency_migration(
     ).agg(F.count(F.lit(1)).alias("n_creditos"), F.sum("value").alias("valor_abierto"))
 
 
+def loss_chances(moves: DataFrame, months: int = 12) -> dict[str, float]:
+    """Chance of a loan in each state to be over 90 days behind after so many months.
+
+    ``moves`` are rows of :func:`delinquency_migration`. Their sums, at most one for each
+    pair of states, are all that reaches the driver. Paid loans and those over 90 days
+    behind stay as they are, and so do loans in a state that nobody was seen leaving.
+    """
+    counts = moves.groupBy("estado_inicial", "estado_final").agg(F.sum("n_creditos").alias("n")).collect()
+    chances = {name: 0.0 for name in ("al_dia", *(name for name, _ in STATES))} | {"pagado": 0.0, "sobre_90": 1.0}
+    seen = {name: sum(r.n for r in counts if r.estado_inicial == name) for name in chances}
+    for _ in range(months):
+        chances = {
+            name: sum(r.n * chances[r.estado_final] for r in counts if r.estado_inicial == name) / seen[name]
+            if seen[name] and name not in ("pagado", "sobre_90")
+            else chance
+            for name, chance in chances.items()
+        }
+    return chances
+
+
+def loss_provision(credito_cliente: DataFrame, installments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What to set aside for each loan that still has open installments on ``as_of``.
+
+    ``as_of`` is the first of a month; the chances are those of the twelve months before.
+    """
+    day = to_date_value(as_of)
+    before = day.year * 12 + day.month - 2
+    last = date(before // 12, before % 12 + 1, 1)
+    chances = loss_chances(delinquency_migration(credito_cliente, installments, date(day.year - 1, day.month, 1), last))
+    still_open = (
+        clean_installments(installments)
+        .where(F.col("fecha_pago_cuota").isNull() | (F.col("fecha_pago_cuota") >= ntz(as_of)))
+        .groupBy(LOAN)
+        .agg(F.min("fecha_venc_cuota").alias("due"), F.sum("valor_cuota").alias("valor_abierto"))
+    )
+    granted = credito_cliente.where(F.col("fecha_otorga_cred") < ntz(as_of)).select(LOAN)
+    known = F.create_map(*[F.lit(part) for pair in chances.items() for part in pair])
+    rows = granted.join(still_open, LOAN).withColumn("estado", arrears_state(F.col("due"), ntz(as_of)))
+    rows = rows.select(LOAN, "estado", "valor_abierto", known[F.col("estado")].alias("probabilidad"))
+    return rows.withColumn("provision", F.col("valor_abierto") * F.col("probabilidad"))
+
+
+def run_loan_loss_provision(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loss_provision(t.credito_cliente, t.cuota_credito_cliente)
+
+
 def run_loan_delinquency_migration(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return delinquency_migration(t.credito_cliente, t.cuota_credito_cliente)

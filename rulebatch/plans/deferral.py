@@ -157,11 +157,10 @@ def apply_decisions(installments: DataFrame, decisions: DataFrame) -> DataFrame:
     Waivers and new rows are united before anything is written, so they land
     together or not at all.
     """
-    marks = decisions.where(F.col("repetido")).select(
-        LOAN, F.col("last_nro_cuota").alias("nro_cuota"), F.lit(True).alias("_waive")
-    )
-    marked = installments.join(marks, [LOAN, "nro_cuota"], "left")
-    waive = F.coalesce(F.col("_waive"), F.lit(False))
+    # A loan has one decision at most, so the rows stay clustered by loan alone.
+    marks = decisions.where(F.col("repetido")).select(LOAN, F.col("last_nro_cuota").alias("_waived"))
+    marked = installments.join(marks, LOAN, "left")
+    waive = F.coalesce(F.col("nro_cuota") == F.col("_waived"), F.lit(False))
     updated = marked.select(
         LOAN,
         "nro_cuota",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rulebatch.operators.relational import upsert_by_key
-from rulebatch.plans import close, deferral, fines, loyalty, payments, quality, service, staff
+from rulebatch.plans import close, deferral, fines, income, loyalty, patients, payments, quality, service, staff
 from rulebatch.plans.loyalty import POINTS_COLUMNS
 from rulebatch.schemas import COMMUNITY_SERVICE_SCHEMA, INPUT_SCHEMAS
 from rulebatch.sinks.snapshots import SnapshotStore
@@ -73,6 +73,30 @@ def payment_posting_job(spark: SparkSession, root: str, store: SnapshotStore, ba
     return {"version": version}
 
 
+def income_calendar_job(spark: SparkSession, root: str, store: SnapshotStore) -> dict:
+    """Bring the stored income calendar up to date with the current installment snapshot.
+
+    Only the first call counts all installments. Later ones publish what changed since the
+    snapshot that the calendar last stood for, and add these changes to it.
+    """
+    table = "cuota_credito_cliente"
+    given = Tables(spark, root)[table]
+    now = store.current(table)
+    now = given if now is None else now
+    last = store.latest_version("calendario_ingresos")
+    if last is None:
+        return {"version": store.commit({"calendario_ingresos": income.income_calendar(now)})}
+    before = store.current(table, until=last)
+    update = income.update_calendar(store.current("calendario_ingresos"), given if before is None else before, now)
+    return {"version": store.commit({"calendario_ingresos": update.calendar, "cambios_cuotas": update.changes})}
+
+
+def admissions_job(spark: SparkSession, root: str, store: SnapshotStore, admissions: DataFrame) -> dict:
+    """Match admissions to patient files; those without exactly one file are set aside for review."""
+    result = patients.match_files(admissions, patients.file_texts(Tables(spark, root).paciente))
+    return {"version": store.commit({"ingresos_fichas": result.matches, "ingresos_por_revisar": result.review})}
+
+
 def bank_batch_job(spark: SparkSession, root: str, store: SnapshotStore, requests: DataFrame,
                    as_of=loyalty.DEFAULT_AS_OF) -> dict:
     """The bank's whole batch: loyalty points for all customers, then the deferral
@@ -96,9 +120,16 @@ def credentials_job(spark: SparkSession, root: str, store: SnapshotStore, as_of=
 
 
 def late_payment_fines_job(spark: SparkSession, root: str, store: SnapshotStore,
-                           year: int = fines.DEFAULT_YEAR) -> dict:
-    """Replace the late-payer table with this year's rows."""
-    version = store.commit({"pago_moroso": fines.run_late_payment_fines(spark, root, year)})
+                           year: int = fines.DEFAULT_YEAR, bands: DataFrame | None = None) -> dict:
+    """Replace the late-payer table with this year's rows.
+
+    ``bands`` is the clinic's table of age discounts; without it the usual ones hold.
+    Bands that share an age stop the job before it writes anything.
+    """
+    t = Tables(spark, root)
+    late = fines.late_payments(t.pago_atencion, year)
+    rows = fines.fine_rows(late, t.atencion, t.paciente, t.especialidad, bands=bands)
+    version = store.commit({"pago_moroso": rows.select(*fines.FINE_COLUMNS)})
     return {"anno": year, "version": version}
 
 

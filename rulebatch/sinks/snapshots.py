@@ -44,11 +44,13 @@ class SnapshotStore:
             log = log.where(F.col("tabla") == table)
         return log.agg(F.max("version")).first()[0]
 
-    def current(self, table: str) -> DataFrame | None:
-        """The newest committed snapshot of ``table``, or None."""
+    def current(self, table: str, until: int | None = None) -> DataFrame | None:
+        """The newest committed snapshot of ``table`` (as of version ``until``), or None."""
         log = self._log()
         if log is None:
             return None
+        if until is not None:
+            log = log.where(F.col("version") <= until)
         newest = log.where(F.col("tabla") == table).orderBy(F.desc("version")).first()
         if newest is None:
             return None

@@ -22,13 +22,15 @@ class EpochLog:
 
     ``compact`` settles all batches but the latest, which a restart may replay, in
     one snapshot beside the log. Later reads start from it and skip the batches it
-    covers, whose folders may then be removed by whoever keeps the storage.
+    covers, whose folders may then be removed by whoever keeps the storage. A batch
+    whose number is a multiple of ``compact_every`` settles those before it.
     """
 
-    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str]):
+    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str], compact_every: int = 50):
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def initialise(self, spark: SparkSession) -> None:
         empty = spark.createDataFrame([], self.schema)
@@ -38,6 +40,8 @@ class EpochLog:
         batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.path}/{EPOCH}={epoch_id}"
         )
+        if epoch_id and epoch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession)
 
     def current(self, spark: SparkSession) -> DataFrame:
         return self._latest(self._rows(spark)).drop(EPOCH)

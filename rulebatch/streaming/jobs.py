@@ -38,8 +38,9 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def _start(frame: DataFrame, log: EpochLog, checkpoint: str, handler=None, mode: str = "update",
+def start_logged(frame: DataFrame, log: EpochLog, checkpoint: str, handler=None, mode: str = "update",
            available_now: bool = True) -> StreamingQuery:
+    """Start a query whose batches land in ``log``."""
     handler = handler or (lambda batch, epoch_id: log.write(batch, epoch_id))
     writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -69,7 +70,7 @@ def start_doctor_visit_counts(spark, source: str, out: str, checkpoint: str, fil
     counts = visits.groupBy("med_run", F.year("fecha_atencion").cast("int").alias("anno")).agg(
         F.count(F.lit(1)).alias("n_visitas")
     )
-    return _start(counts, log, checkpoint, available_now=available_now)
+    return start_logged(counts, log, checkpoint, available_now=available_now)
 
 
 def settled_doctor_visit_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -98,7 +99,7 @@ def start_daily_visit_counts(spark, source: str, out: str, checkpoint: str, file
     per_pair = visits.groupBy(F.to_date("fecha_atencion").alias("dia"), "med_run").agg(
         F.count(F.lit(1)).alias("n"), F.sum("costo").alias("costo")
     )
-    return _start(per_pair, log, checkpoint, available_now=available_now)
+    return start_logged(per_pair, log, checkpoint, available_now=available_now)
 
 
 def settled_daily_visit_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -139,7 +140,7 @@ def start_loyalty_points(spark, source: str, cliente: DataFrame, tipo_cliente: D
         changed = customers.join(batch.select("nro_cliente"), "nro_cliente", "left_semi")
         log.write(loyalty.score(changed, batch, rules), epoch_id)
 
-    return _start(totals, log, checkpoint, handler=upsert, available_now=available_now)
+    return start_logged(totals, log, checkpoint, handler=upsert, available_now=available_now)
 
 
 def settled_loyalty_points(spark, out: str, cliente: DataFrame, tipo_cliente: DataFrame,
@@ -186,7 +187,7 @@ def start_late_payment_fines(spark, source: str, atencion: DataFrame, paciente:
         rows = fine_plans.fine_rows(late, atencion, paciente, especialidad, rules)
         log.write(rows.select(*FINES_SCHEMA.fieldNames()), epoch_id)
 
-    return _start(payments, log, checkpoint, handler=upsert, mode="append", available_now=available_now)
+    return start_logged(payments, log, checkpoint, handler=upsert, mode="append", available_now=available_now)
 
 
 def settled_late_payment_fines(spark: SparkSession, out: str) -> DataFrame:
@@ -196,26 +197,27 @@ def settled_late_payment_fines(spark: SparkSession, out: str) -> DataFrame:
 # -- replay of stored tables --------------------------------------------------------------
 
 
-def _scratch(spark: SparkSession, name: str) -> tuple[str, str]:
+def replay_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    """New folders for the result and the progress of one replay."""
     base = f"{checkpoint_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
     return f"{base}/result", f"{base}/checkpoint"
 
 
 def run_doctor_visit_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _scratch(spark, "doctor_visit_counts")
+    out, ckpt = replay_folders(spark, "doctor_visit_counts")
     start_doctor_visit_counts(spark, table_path(root, "atencion"), out, ckpt).awaitTermination()
     return settled_doctor_visit_counts(spark, out)
 
 
 def run_daily_visit_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _scratch(spark, "daily_visit_counts")
+    out, ckpt = replay_folders(spark, "daily_visit_counts")
     start_daily_visit_counts(spark, table_path(root, "atencion"), out, ckpt).awaitTermination()
     return settled_daily_visit_counts(spark, out)
 
 
 def run_loyalty_points_stream(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    out, ckpt = _scratch(spark, "loyalty_points")
+    out, ckpt = replay_folders(spark, "loyalty_points")
     start_loyalty_points(
         spark, table_path(root, "credito_cliente"), t.cliente, t.tipo_cliente, out, ckpt
     ).awaitTermination()
@@ -224,7 +226,7 @@ def run_loyalty_points_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def run_late_payment_fines_stream(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    out, ckpt = _scratch(spark, "late_payment_fines")
+    out, ckpt = replay_folders(spark, "late_payment_fines")
     start_late_payment_fines(
         spark, table_path(root, "pago_atencion"), t.atencion, t.paciente, t.especialidad, out, ckpt
     ).awaitTermination()

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rulebatch import __main__ as command
 from rulebatch.functions.dates import whole_days
 from rulebatch.functions.numbers import int_div
+from rulebatch.plans import deferral
 from rulebatch.schemas import INPUT_SCHEMAS
 from rulebatch.sinks.jobs import write_by_year
 from rulebatch.sinks.snapshots import SnapshotStore
+from rulebatch.sources.tables import Tables
 from rulebatch.streaming import jobs as streams
 from tests.conftest import data_root, rows_of
 
@@ -83,3 +85,18 @@ def test_passwords_are_never_printed(report, capsys):
     with pytest.raises(SystemExit):
         command.main([report, ROOT])
     assert capsys.readouterr().out == ""
+
+
+def test_deferral_shuffles_the_installments_once(spark):
+    """Without broadcasts, every row of the new table is clustered by loan and never moved again."""
+    t = Tables(spark, data_root("sf0.001"))
+    requests = t.credito_cliente.select("nro_cliente", "nro_solic_credito", F.lit(1).alias("cant_postergar"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = deferral.defer_installments(requests, t.credito_cliente, t.credito, t.cuota_credito_cliente).table
+        plan = table._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not [line for line in exchanges if "nro_cuota" in line.split("hashpartitioning")[1].split(")")[0]]

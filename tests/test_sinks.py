@@ -3,9 +3,10 @@
 import os
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from rulebatch.plans import deferral, loyalty, service
+from rulebatch.plans import deferral, fines, income, loyalty, patients, service
 from rulebatch.schemas import COMMUNITY_SERVICE_SCHEMA
 from rulebatch.sinks import jobs
 from rulebatch.sinks.snapshots import SnapshotStore
@@ -123,3 +124,49 @@ def test_payments_fill_the_oldest_debt_and_the_rest_is_set_aside(spark, scratch_
     assert got == [(1, 1, 100, 0, False), (1, 2, 50, 50, False), (1, 3, None, 100, True), (2, 1, 50, 0, True)]
     unused = stored.current("pagos_sin_usar").orderBy("nro_solic_credito").collect()
     assert [tuple(r) for r in unused] == [(2, 7), (3, 9)]
+
+
+def test_fines_with_the_clinics_own_bands(spark, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir)
+    schema = "anno_ini int, anno_ter int, porcentaje_descto double"
+    jobs.late_payment_fines_job(spark, ROOT, store, bands=spark.createDataFrame([(0, 150, 100.0)], schema))
+    free = store.current("pago_moroso")
+    assert free.count() == fines.run_late_payment_fines(spark, ROOT).count()
+    born = Tables(spark, ROOT).paciente.where("fecha_nacimiento IS NOT NULL").select("pac_run")
+    assert free.join(born, "pac_run").agg(F.max("monto_multa")).first()[0] == 0
+    shared = spark.createDataFrame([(60, 70, 1.0), (70, 80, 2.0)], schema)
+    with pytest.raises(ValueError, match="share an age"):
+        jobs.late_payment_fines_job(spark, ROOT, store, bands=shared)
+    assert store.latest_version() == 0 and len(os.listdir(f"{scratch_dir}/pago_moroso")) == 1
+    jobs.late_payment_fines_job(spark, ROOT, store)
+    assert rows_of(store.current("pago_moroso")) == rows_of(fines.run_late_payment_fines(spark, ROOT))
+
+
+def test_income_calendar_follows_the_changes(spark, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir)
+    t = Tables(spark, ROOT)
+    jobs.income_calendar_job(spark, ROOT, store)
+    requests = t.credito_cliente.select("nro_cliente", "nro_solic_credito", F.lit(2).alias("cant_postergar"))
+    jobs.deferral_job(spark, ROOT, store, requests)
+    jobs.income_calendar_job(spark, ROOT, store)
+    result = deferral.run_deferral(spark, ROOT, requests)
+    assert rows_of(store.current("calendario_ingresos")) == rows_of(income.income_calendar(result.table))
+    changes = store.current("cambios_cuotas")
+    assert changes.where("antes IS NULL").count() == result.new_rows.count()
+    assert 0 < changes.where("antes IS NOT NULL").count() <= result.waived.count()
+    jobs.income_calendar_job(spark, ROOT, store)
+    assert store.current("cambios_cuotas").count() == 0
+    assert rows_of(store.current("calendario_ingresos")) == rows_of(income.income_calendar(result.table))
+
+
+def test_admissions_without_one_file_are_set_aside(spark, scratch_dir):
+    store = SnapshotStore(spark, scratch_dir)
+    files = patients.file_texts(Tables(spark, ROOT).paciente)
+    # Made-up admissions: existing patients as they are on file, and one whom nobody knows.
+    asked = files.withColumnRenamed("pac_run", "ingreso").unionByName(
+        spark.createDataFrame([(-1, "1", "nobody", None)], "ingreso long, numero string, nombre string, nacido string")
+    )
+    jobs.admissions_job(spark, ROOT, store, asked)
+    review = store.current("ingresos_por_revisar").collect()
+    assert [tuple(r) for r in review] == [(-1, None, 0)]
+    assert store.current("ingresos_fichas").where("ingreso = pac_run AND distancia = 0").count() == files.count()

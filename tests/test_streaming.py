@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from rulebatch.plans import fines, loyalty
 from rulebatch.sources.tables import read_table
-from rulebatch.streaming import jobs
+from rulebatch.streaming import jobs, reminders
 from rulebatch.streaming.epoch_log import EpochLog
 from tests.conftest import data_root, rows_of
 
@@ -97,3 +97,36 @@ def test_compaction_leaves_the_settled_table_unchanged(spark, scratch_dir):
     log.write(spark.createDataFrame([(2, 9)], schema), 3)
     log.compact(spark)
     assert sorted((r.k or 0, r.n) for r in log.current(spark).collect()) == [(0, 5), (1, 2), (2, 9), (3, 7)]
+
+
+def test_a_stream_compacts_its_log(spark, scratch_dir, monkeypatch):
+    make = jobs.doctor_counts_log
+    monkeypatch.setattr(jobs, "doctor_counts_log", lambda out: EpochLog(out, make(out).schema, make(out).keys, compact_every=2))
+    visits = read_table(spark, ROOT, "atencion")
+    source, out, ckpt = (os.path.join(scratch_dir, name) for name in ("source", "out", "ckpt"))
+    _write_parts(visits, source, 5)
+    jobs.start_doctor_visit_counts(spark, source, out, ckpt, files_per_batch=1).awaitTermination()
+    settled = spark.read.parquet(f"{out}_settled/rows")
+    assert settled.agg(F.max("epoch")).first()[0] == 3
+    counts = jobs.settled_doctor_visit_counts(spark, out)
+    assert counts.agg(F.sum("n_visitas")).first()[0] == visits.count()
+
+
+def test_reminders_do_not_depend_on_arrival(spark, scratch_dir):
+    """Payments come before their visits or long after them, and the query stops in between."""
+    visits, payments = read_table(spark, ROOT, "atencion"), read_table(spark, ROOT, "pago_atencion")
+    places = [os.path.join(scratch_dir, name) for name in ("visits", "payments", "out", "ckpt")]
+    early, late = payments.randomSplit([0.5, 0.5], seed=1)
+    first, second = visits.randomSplit([0.5, 0.5], seed=2)
+    run = lambda: reminders.start_payment_reminders(spark, *places, files_per_batch=1).awaitTermination()
+    _write_parts(first, places[0], 2)
+    _write_parts(early, places[1], 2)
+    run()
+    half = reminders.settled_reminders(spark, places[2]).count()
+    _write_parts(second, places[0], 1)
+    _write_parts(late.unionByName(early.limit(50)), places[1], 2)
+    run()
+    run()
+    got = rows_of(reminders.settled_reminders(spark, places[2]))
+    assert 0 < half and got == rows_of(reminders.run_payment_reminders_stream(spark, ROOT))
+    assert len({row[:2] for row in got}) == len(got)
