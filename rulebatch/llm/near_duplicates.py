@@ -13,14 +13,18 @@ regions of all its first shingles. The steps:
 
 1. Texts with equal shingle sets become one.
 2. In each region the text with the fewest shingles before the shared one, the most
-   central one, is the pivot. Every other text is compared with it.
+   central one, is the pivot. Texts in enough regions of a pivot are compared with it.
 3. Regions that still hold several groups are joined again, but only pairs from
    different groups within the window that the triangle inequality leaves.
 4. Links are joined to connected components.
 
-Each linked pair shares a region, and a pair is left out only if it is in one group
-already or can't be linked. So components are exact. How frequent a shingle is, which
-a sketch of fixed size tells, only decides how large regions are.
+Linked texts share not one but many of their first shingles: with 480 shingles each and
+a similarity of 0.8, at least 43 of the first 97. So pairs that merely have a passage in
+common are left out without looking at their texts.
+
+Each linked pair is compared, unless it is in one group already. So components are
+exact. How frequent a shingle is, which a sketch of fixed size tells, only decides how
+large regions are.
 
 Defined results: texts without words have no shingle and are linked with nothing; a
 text with fewer words than a shingle is one shingle; rows with equal ids count as one
@@ -40,7 +44,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.llm.components import connected_components
-from rulebatch.llm.storage import stored
+from rulebatch.llm.storage import stored, temporary_tables
 from rulebatch.llm.words import between_blanks, mix, slices, split_words
 
 WORDS = 5
@@ -111,10 +115,6 @@ def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return np.log2(total.ravel() + 1).astype(np.uint8)
 
 
-def _needed(n: Column, percent: int) -> Column:
-    return F.ceil(n * percent / 100.0)
-
-
 def _key_filter(keys: DataFrame) -> np.ndarray:
     """A bitmap of fixed size that has the first bits of every key, to keep other texts from a join."""
     bit = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
@@ -200,6 +200,11 @@ def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id linked) for each row."""
+    with temporary_tables(docs.sparkSession):
+        return stored(_groups(docs, id_col, text_col, words, percent), outlives=True)
+
+
+def _groups(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     frequent = _frequencies(rows.select("text"), words)
 
@@ -225,23 +230,31 @@ def near_duplicate_groups(
 
     firsts = rows.select("text").mapInArrow(first_shingles, "shingle long, key long, n int, place int")
     region = Window.partitionBy("shingle")
-    centre = F.min(F.struct("place", "n", "key")).over(region)
     other = F.max("key").over(region) != F.min("key").over(region)
+    centre = F.min(F.struct("place", "n", "key")).over(region)
     members = firsts.withColumn("centre", centre).withColumn("other", other).where("other")
     regions = stored(
-        members.select("shingle", "key", "n", "place", F.col("centre.key").alias("pivot"), "centre.n", "centre.place")
+        members.select("shingle", "key", "n", "place", "centre.key", "centre.n", "centre.place")
         .toDF("shingle", "key", "n", "place", "pivot", "pivot_n", "pivot_place")
         .distinct()
     )
 
     def feasible(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
-        """Whether two texts can still share enough, given where their common shingle stands."""
+        """Whether two texts can share enough if this common shingle is their first one."""
         most = F.least(n - place, other_n - other_place)
         return most * 100 >= percent * (n + other_n - most)
 
+    def least_common(n: Column, other_n: Column) -> Column:
+        """First shingles that linked texts share at least: what the rest of the longer one can't hold."""
+        shared = F.ceil(percent * (n + other_n) / (100.0 + percent) - 1e-6)
+        return shared - F.ceil(percent * F.greatest(n, other_n) / 100.0 - 1e-6) + 1
+
+    # Other texts may be the pivot in most regions of a pair, so an eighth of them is enough here.
     near = feasible(F.col("n"), F.col("place"), F.col("pivot_n"), F.col("pivot_place"))
-    stars = regions.where(near & (F.col("key") != F.col("pivot"))).select(F.col("key").alias("a"), F.col("pivot").alias("b"))
-    measured = _compare(stored(stars.distinct()), rows, words)
+    stars = regions.where("key != pivot").groupBy("key", "pivot").agg(
+        F.count("*").alias("common"), F.bool_or(near).alias("near"), least_common(F.first("n"), F.first("pivot_n")).alias("least")
+    ).where("near and common * 8 >= least")
+    measured = _compare(stored(stars.select(F.col("key").alias("a"), F.col("pivot").alias("b"))), rows, words)
     linked = F.col("both") * 100 >= F.col("any") * percent
     links = measured.where(linked).select("a", "b")
     groups = connected_components(links)
@@ -253,21 +266,30 @@ def near_duplicate_groups(
         regions.join(groups.withColumnRenamed("node", "key"), "key", "left")
         .withColumn("root", F.coalesce("root", "key"))
         .join(distance, ["key", "pivot"], "left")
-        .where("key != pivot")  # a pivot has met all texts of its region
+        .withColumn("distance", F.when(F.col("key") == F.col("pivot"), 0.0).otherwise(F.col("distance")))
     )
     several = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     open_regions = stored(placed.join(several.select("shingle"), "shingle", "left_semi"))
     a, b = open_regions.alias("a"), open_regions.alias("b")
     window = F.coalesce(F.abs(F.col("a.distance") - F.col("b.distance")), F.lit(0.0)) <= 1 - percent / 100 + 1e-9
-    rest = a.join(
-        b,
-        (F.col("a.shingle") == F.col("b.shingle"))
-        & (F.col("a.key") < F.col("b.key"))
-        & (F.col("a.root") != F.col("b.root"))
-        & feasible(F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"))
-        & window,
-    ).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-    more = _compare(stored(rest.distinct()), rows, words).where(linked).select("a", "b")
+    rest = (
+        a.join(
+            b,
+            (F.col("a.shingle") == F.col("b.shingle"))
+            & (F.col("a.key") > F.col("b.key"))
+            & (F.col("a.root") != F.col("b.root"))
+            & window,
+        )
+        .groupBy(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
+        .agg(
+            F.count("*").alias("common"),
+            F.bool_or(feasible(F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"))).alias("near"),
+            least_common(F.first("a.n"), F.first("b.n")).alias("least"),
+        )
+        .where("near and common >= least")
+        .join(measured, ["a", "b"], "left_anti")
+    )
+    more = _compare(stored(rest.select("a", "b")), rows, words).where(linked).select("a", "b")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     narrow = stored(_keyed(rows, words))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulebatch.session import checkpoint_dir
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders written inside each open ``temporary_tables`` block, outermost first.
 _OPEN: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
 
@@ -21,10 +22,17 @@ def stored(df: DataFrame, compression: str = "zstd", outlives: bool = False) ->
     Cuts the lineage like a checkpoint, but keeps columns apart, so that later
     steps read only those they use, and gives the planner the true size. With
     ``outlives`` the table stays after the innermost ``temporary_tables`` block.
+
+    What was shuffled on the way is of no use any more, so Spark removes it at once.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/stored/{uuid.uuid4().hex}"
-    df.write.option("compression", compression).parquet(path)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.option("compression", compression).parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     blocks = _OPEN.get()[:-1] if outlives else _OPEN.get()
     if blocks:
         blocks[-1].append(path)
