@@ -17,8 +17,11 @@ cut for its importance. Elements whose name or class says what they are (navigat
 forms, comments and so on) go too, which also serves hosts with few pages. They stay if
 they hold the page's main or article element, or if a page has no text besides them.
 
-Equal pages and equal texts are joined before they are shuffled, so a host with a
-third of all pages is spread over many tasks.
+Few pages say little about a site: the fewer of them hold a branch, the closer its importance
+is moved to 1, so it takes at least four equal ones to cut a branch.
+
+Equal pages and equal texts are joined before they are shuffled, and the pages of a host
+are dealt over many tasks to be cut, so one with a third of all pages burdens none of them.
 
 Defined results: null or empty pages have an empty text; a page without a host
 counts to the host of all such pages; if the tree would cut everything from a page,
@@ -39,10 +42,12 @@ from pyspark.sql import types as T
 
 from rulebatch.llm.words import slices
 
-#: Different pages of a host that have to hold a branch before its importance is believed.
-LEAST_PAGES = 4
+#: How many different pages a host needs before its tree counts for much: the square root of this.
+DOUBT = 3
 #: Importance, from 0 to 1, below which a branch is cut.
 LEAST_IMPORTANCE = 0.2
+#: Tasks that share the pages of one host.
+PARTS = 16
 _CONTENT_WEIGHT = 0.9
 
 _TOKEN = re.compile(
@@ -235,24 +240,28 @@ def style_tree(pages: DataFrame, html_col: str = "html", url_col: str = "url") -
     presentation = (most - F.col("shape") / F.col("pages")) / most
     own = 1 - F.col("content") / most
     importance = _CONTENT_WEIGHT * F.coalesce(own, F.lit(0.0)) + (1 - _CONTENT_WEIGHT) * presentation
-    return sums.select("site", "node", "pages", F.when(F.col("pages") > 1, importance).otherwise(1.0).alias("importance"))
+    sure = F.pow("pages", F.lit(2)) / (F.pow("pages", F.lit(2)) + DOUBT)
+    weighed = F.when(F.col("pages") > 1, 1 - sure * (1 - importance)).otherwise(1.0)
+    return sums.select("site", "node", "pages", weighed.alias("importance"))
 
 
 def extract_main_text(
     pages: DataFrame,
     html_col: str = "html",
     url_col: str = "url",
-    least_pages: int = LEAST_PAGES,
     least_importance: float = LEAST_IMPORTANCE,
 ) -> DataFrame:
     """Add ``text``, the main text with one block per line, to each row of ``pages``."""
     pages = pages.drop("text")
     tree = style_tree(pages, html_col, url_col)
-    weak = tree.where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
+    weak = tree.where(F.col("importance") < least_importance)
     cut = weak.groupBy(F.col("site").alias("_site")).agg(F.collect_list("node").alias("_cut"))
+    # Each host's list goes to several tasks, among which its pages are dealt.
+    cut = cut.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     site = F.shiftrightunsigned(F.xxhash64("_host"), 1)
-    joined = pages.withColumn("_host", _host(F.col(url_col))).withColumn("_site", site).join(cut, "_site", "left")
-    joined = joined.select(*pages.columns, "_host", "_cut")
+    part = F.pmod(F.xxhash64(F.col(url_col), F.col(html_col)), F.lit(PARTS)).cast("int")
+    placed = pages.withColumn("_host", _host(F.col(url_col))).withColumn("_site", site).withColumn("_part", part)
+    joined = placed.join(cut, ["_site", "_part"], "left").select(*pages.columns, "_host", "_cut")
     schema = T.StructType([*pages.schema.fields, T.StructField("text", T.StringType())])
     place = pages.columns.index(html_col)
 

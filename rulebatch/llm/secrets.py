@@ -7,8 +7,9 @@ tests on every long unbroken string:
 * its alphabet is inferred (hexadecimal, letters and digits, base64 and so on);
 * a chi-squared test compares its letter counts with those of ordinary strings,
   which use their alphabet unevenly;
-* a runs test counts the changes between lower case, upper case and
-  digits, which are rare in ordinary strings;
+* a runs test counts the changes between lower case, upper case and digits, which are
+  rare in ordinary strings, or in letters of one case those between vowels and
+  consonants, which are rarer in random ones; digits alone have no such classes;
 * a serial-correlation test turns down sequences, such as a listed alphabet.
 
 The tests give each string a p-value: how likely an ordinary string looks this
@@ -45,13 +46,21 @@ _HEX = r"[0-9a-f]{16,}"
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: Character forms of a string and the size of their alphabet, the narrowest first.
 _ALPHABETS = (
-    (r"^[0-9]+$", 10), (r"^([0-9a-f]+|[0-9A-F]+)$", 16), (r"^[A-Z2-7]+$", 32), (r"^([a-z0-9]+|[A-Z0-9]+)$", 36),
+    (r"^[0-9]+$", 10), (r"^([0-9a-f]+|[0-9A-F]+)$", 16), (r"^([a-z]+|[A-Z]+)$", 26), (r"^[A-Z2-7]+$", 32), (r"^([a-z0-9]+|[A-Z0-9]+)$", 36),
     (r"^[A-Za-z0-9]+$", 62), (r".", 64),
 )
 #: Ordinary strings: excess of the chi-squared statistic for each character, and
 #: the share of neighbouring characters of different classes.
 _UNEVEN, _CHANGES = 0.7, 0.12
-_MOST_CORRELATED = 3.0  # in standard deviations
+#: Long ordinary numbers (padded, round, dates) repeat few digits.
+_UNEVEN_DIGITS = 2.0
+#: Ordinary words: share of neighbouring letters of which one is a vowel and one is not.
+_SYLLABLES = 0.68
+_SIGNS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+#: Characters of a string that are looked at one by one at a time.
+_PIECE = 4096
+#: Correlation of neighbours from which a string is a sequence: standard deviations, and at least so much.
+_MOST_CORRELATED, _CORRELATED = 3.0, 0.05
 _BLOCK = 256
 _GRID = 4  # steps of the p-value grid for each power of ten
 _TOP = 60 * _GRID
@@ -84,6 +93,38 @@ def _spans(lengths: Column, gaps: Column) -> Column:
     )
 
 
+def _code_sums(s: Column) -> Column:
+    """Sums of the character codes, their squares and the products of neighbours.
+
+    A string is cut into pieces, so its length costs time but no memory.
+    """
+
+    def add(total: Column, piece: Column) -> Column:
+        codes = F.transform(F.split(piece.cast("string"), ""), lambda c: F.ascii(c).cast("double"))
+        return F.aggregate(
+            codes,
+            total,
+            lambda t, x: F.struct(
+                (t["codes"] + x).alias("codes"),
+                (t["squares"] + x * x).alias("squares"),
+                (t["products"] + t["last"] * x).alias("products"),
+                x.alias("last"),
+            ),
+        )
+
+    zero = F.struct(*[F.lit(0.0).alias(name) for name in ("codes", "squares", "products", "last")])
+    # Within bytes a piece is found at once; within a text it would be counted off from the start.
+    folded = F.transform(
+        F.array(s.cast("binary")),
+        lambda raw: F.aggregate(
+            F.sequence(F.lit(0), F.floor((F.length(raw) - 1) / _PIECE).cast("int")),
+            zero,
+            lambda total, i: add(total, F.substring(raw, i * _PIECE + 1, F.lit(_PIECE))),
+        ),
+    )
+    return folded[0]
+
+
 def _evidence(s: Column) -> Column:
     """How unlike ordinary strings ``s`` is: minus the logarithm of its p-value, on the grid."""
     n = F.length(s).cast("double")
@@ -96,29 +137,33 @@ def _evidence(s: Column) -> Column:
     changes = F.length(classes) - 1
     expected = (n - 1) * _CHANGES
     by_runs = (changes - expected) / F.sqrt(expected * (1 - _CHANGES))
+    sounds = F.regexp_replace(F.regexp_replace(F.lower(s), "[aeiouy]+", "1"), "[b-df-hj-np-tv-xz]+", "2")
+    syllables = (n - 1) * _SYLLABLES
+    by_sounds = (syllables - F.length(sounds) + 1) / F.sqrt(syllables * (1 - _SYLLABLES))
+    by_runs = F.when(s.rlike("^([a-z]+|[A-Z]+)$"), by_sounds).otherwise(by_runs)
+    digits = s.rlike("^[0-9]+$")
 
-    letters = F.split(s, "")
     squares = F.aggregate(
-        F.array_distinct(letters),
+        F.filter(F.array(*map(F.lit, _SIGNS)), lambda c: F.contains(s, c)),
         F.lit(0.0),
         lambda total, c: total + F.pow(n - F.length(F.replace(s, c, F.lit(""))), F.lit(2)),
     )
     chi = squares * size / n - n
-    mean = size - 1 + n * _UNEVEN
-    by_counts = (mean - chi) / F.sqrt(2 * (size - 1 + 2 * n * _UNEVEN))
+    uneven = F.when(digits, _UNEVEN_DIGITS).otherwise(_UNEVEN)
+    mean = size - 1 + n * uneven
+    by_counts = (mean - chi) / F.sqrt(2 * (size - 1 + 2 * n * uneven))
 
-    codes = F.transform(letters, lambda c: F.ascii(c).cast("double"))
-    centre = F.aggregate(codes, F.lit(0.0), lambda a, x: a + x) / n
-    power = F.aggregate(codes, F.lit(0.0), lambda a, x: a + x * x) - n * centre * centre
-    pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: a * b)
-    along = F.aggregate(pairs, F.lit(0.0), lambda a, x: a + x) - (n - 1) * centre * centre
-    correlated = F.abs(along) * F.sqrt(n) > power * _MOST_CORRELATED
+    sums = _code_sums(s)
+    centre = sums["codes"] / n
+    power = sums["squares"] - n * centre * centre
+    along = sums["products"] - (n - 1) * centre * centre
+    correlated = F.abs(along) > power * F.greatest(_MOST_CORRELATED / F.sqrt(n), F.lit(_CORRELATED))
 
-    z = (by_runs + by_counts) / F.sqrt(F.lit(2.0))
+    z = F.when(digits, by_counts).otherwise((by_runs + by_counts) / F.sqrt(F.lit(2.0)))
     # Upper tail of the normal distribution, after Boerjesson and Sundberg.
     tail = z * z / 2 + F.log(2.5066283 * (0.661 * z + 0.339 * F.sqrt(z * z + 5.51)))
     step = F.least(F.floor(tail / F.log(F.lit(10.0)) * _GRID), F.lit(_TOP)).cast("int")
-    return F.when((by_runs <= 0) | (z <= 0) | correlated, 0).otherwise(step)
+    return F.when((~digits & (by_runs <= 0)) | (z <= 0) | correlated, 0).otherwise(step)
 
 
 def _band(length: Column) -> Column:

@@ -14,6 +14,8 @@ from rulebatch.session import checkpoint_dir
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders written inside each open ``temporary_tables`` block, outermost first.
 _OPEN: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
+#: Folders written by this process and not removed yet.
+_WRITTEN: set[str] = set()
 
 
 def stored(df: DataFrame, compression: str = "zstd", outlives: bool = False) -> DataFrame:
@@ -33,6 +35,7 @@ def stored(df: DataFrame, compression: str = "zstd", outlives: bool = False) ->
         df.write.option("compression", compression).parquet(path)
     finally:
         spark.conf.set(_CLEAN_UP, before)
+    _WRITTEN.add(path)
     blocks = _OPEN.get()[:-1] if outlives else _OPEN.get()
     if blocks:
         blocks[-1].append(path)
@@ -53,5 +56,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _OPEN.reset(token)
         for path in made:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _remove(spark, path)
+
+
+def discard(df: DataFrame) -> None:
+    """Remove a table that ``stored`` has returned; any other DataFrame is left alone."""
+    folders = {file.rsplit("/", 2)[-2] for file in df.inputFiles()}
+    for path in [path for path in _WRITTEN if path.rsplit("/", 1)[1] in folders]:
+        _remove(df.sparkSession, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    _WRITTEN.discard(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

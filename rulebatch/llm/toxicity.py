@@ -34,7 +34,6 @@ from rulebatch.llm.words import letters_and_digits, mix, slices, split_words
 #: A word counts whole and by its first bytes, which inflected forms share.
 BEGINNINGS = (None, 4, 6, 8)
 TRAIN_ROWS = 10_000
-MOST_TERMS = 512
 FACTORS = 8
 #: Chi-squared value from which a term takes part; chance passes it once in millions.
 CLEAR = 28.0
@@ -160,12 +159,11 @@ def fit(found: list[np.ndarray], labels: np.ndarray, steps: int = 200) -> Factor
     terms, with_term, both = _counts(found, labels)
     spread = with_term * share * (1 - share) * (1 - with_term / len(labels)) + 1e-9
     clear = np.where(with_term >= LEAST_TEXTS, (both - with_term * share) ** 2 / spread, 0)
-    chosen = np.argsort(-clear, kind="stable")[:MOST_TERMS]
-    terms = terms[np.sort(chosen[clear[chosen] >= CLEAR])]
+    terms = terms[clear >= CLEAR]
     model, scores = _fit_terms(found, labels, terms, bias, steps)
     unclear = np.flatnonzero((labels == 0) | (scores < EXPLAINED))
     paired = paired_terms([found[i] for i in unclear], labels[unclear])
-    paired = paired[~np.isin(paired, terms)][:MOST_TERMS]
+    paired = paired[~np.isin(paired, terms)]
     if len(paired):
         model, _ = _fit_terms(found, labels, np.union1d(terms, paired), bias, steps)
     return model
@@ -174,10 +172,34 @@ def fit(found: list[np.ndarray], labels: np.ndarray, steps: int = 200) -> Factor
 def _fit_terms(
     found: list[np.ndarray], labels: np.ndarray, terms: np.ndarray, bias: float, steps: int
 ) -> tuple[FactorizationMachine, np.ndarray]:
-    """The machine over ``terms`` and its score of each text."""
-    x = np.zeros((len(labels), len(terms)), dtype=np.float32)
-    for row, own in enumerate(found):
-        x[row] = np.isin(terms, own)
+    """The machine over ``terms`` and its score of each text.
+
+    Only the terms that a text has are kept, so memory grows with them and not with all terms.
+    """
+    own = [np.flatnonzero(np.isin(terms, x, assume_unique=True)) for x in found]
+    row, place = np.repeat(np.arange(len(found)), [len(x) for x in own]), np.concatenate([*own, np.zeros(0, int)]).astype(int)
+    filled, row_starts = np.unique(row, return_index=True)
+    by_term = np.argsort(place, kind="stable")
+    used, term_starts = np.unique(place[by_term], return_index=True)
+
+    def over_terms(values: np.ndarray) -> np.ndarray:
+        """For each text the sum of its terms' values."""
+        total = np.zeros((len(found), values.shape[1]), np.float32)
+        if len(filled):
+            total[filled] = np.add.reduceat(values[place], row_starts, axis=0)
+        return total
+
+    def over_texts(values: np.ndarray) -> np.ndarray:
+        """For each term the sum of its texts' values."""
+        total = np.zeros((len(terms), values.shape[1]), np.float32)
+        if len(used):
+            total[used] = np.add.reduceat(values[row[by_term]], term_starts, axis=0)
+        return total
+
+    def raw_scores(b: np.ndarray, w: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = over_terms(np.column_stack([w, (v**2).sum(axis=1), v]))
+        sums = parts[:, 2:]
+        return b + parts[:, 0] + ((sums**2).sum(axis=1) - parts[:, 1]) / 2, sums
 
     rng = np.random.default_rng(0)
     params = [np.array([bias]), np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS))]
@@ -185,17 +207,17 @@ def _fit_terms(
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     for step in range(1, steps + 1):
         b, w, v = params
-        sums = x @ v
-        score = b + x @ w + (sums**2 - x @ v**2).sum(axis=1) / 2
+        score, sums = raw_scores(b, w, v)
         error = ((1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / len(labels)).astype(np.float32)
-        pull = x.T @ (error[:, None] * sums) - v * (x.T @ error)[:, None]
-        slopes = [np.array([error.sum()]), x.T @ error + 1e-5 * w, pull + 1e-5 * v]
+        slope = over_texts(np.column_stack([error, error[:, None] * sums]))
+        pull = slope[:, 1:] - v * slope[:, :1]
+        slopes = [np.array([error.sum()]), slope[:, 0] + 1e-5 * w, pull + 1e-5 * v]
         for p, g, (m, s) in zip(params, slopes, moments):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             p -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
     b, w, v = params
-    score = b + x @ w + ((x @ v) ** 2 - x @ v**2).sum(axis=1) / 2
+    score, _ = raw_scores(b, w, v)
     return FactorizationMachine(float(b[0]), terms, w, v), 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 

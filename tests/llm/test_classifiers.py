@@ -69,6 +69,27 @@ def test_rare_pairs_with_a_common_harmless_term_are_toxic(spark):
     assert np.mean(toxic[:50]) > 0.9 and np.mean(toxic[50:2000]) < 0.01 and np.mean(toxic[9800:]) < 0.1
 
 
+def test_score_is_the_sum_over_terms_and_pairs():
+    rng = np.random.default_rng(2)
+    texts = ["a b c", "a a d", "", "c d"]
+    owner, terms = toxicity.hashed_terms(pa.array(texts))
+    known = np.unique(terms)[::2]
+    w, v = rng.normal(size=len(known)), rng.normal(size=(len(known), 3))
+    scores = toxicity.FactorizationMachine(0.3, known, w, v).scores(pa.array(texts))
+    for i in range(len(texts)):
+        own = [k for k, term in enumerate(known) if term in terms[owner == i]]
+        raw = 0.3 + sum(w[k] for k in own) + sum(v[a] @ v[b] for a in own for b in own if a < b)
+        assert np.isclose(scores[i], 1 / (1 + np.exp(-raw)), atol=1e-6)
+
+
+def test_all_telling_terms_take_part():
+    """Made-up texts, a sixth of them toxic, each of which has one of 600 telling terms."""
+    labels = np.array([1.0] * 4800 + [0.0] * 24_000)
+    found = [np.array([i % 600] if toxic else [5000 + i % 7], np.uint32) for i, toxic in enumerate(labels)]
+    terms = toxicity.fit(found, labels, steps=3).terms
+    assert set(range(600)) <= set(terms.tolist())
+
+
 def test_null_empty_and_unlabelled(spark):
     rows = spark.createDataFrame([(1, None, "x", 1), (2, "", "x", 1), (3, "\n\n", "x", 1)], SCHEMA)
     for fit, score in ((quality.fit_quality, quality.score_quality), (toxicity.fit_toxicity, toxicity.score_toxicity)):

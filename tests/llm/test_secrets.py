@@ -64,6 +64,31 @@ def test_random_strings_are_told_from_ordinary_ones(spark):
     assert len(hits) >= 95
 
 
+def test_random_strings_of_one_kind_of_character(spark):
+    """Made-up keys of digits or letters of one case, among long words and numbers in sequence."""
+    rng = random.Random(9)
+    words = ["anti", "inter", "nation", "able", "ment", "over", "under", "stand", "ization", "counter", "part", "al", "ly"]
+    long_word = lambda: "".join(rng.choices(words, k=9))
+    ordinary = [long_word() for _ in range(300)] + [long_word().upper() for _ in range(300)] + ["0123456789" * 4, "1" * 40]
+    rows = [(-1, f"a {text} b") for text in ordinary]
+    forms = [(string.digits, 40), (string.ascii_lowercase, 40), (string.ascii_uppercase, 40), (string.ascii_lowercase, 80)]
+    for kind, (signs, length) in enumerate(forms):
+        rows += [(kind, "a " + "".join(rng.choices(signs, k=length)) + " b") for _ in range(100)]
+    found = find_secrets(spark.createDataFrame(rows, "kind int, text string")).collect()
+    count = lambda kind, *names: sum(any(s.kind in names for s in r.secrets) for r in found if r.kind == kind)
+    assert count(-1, "random") <= 6
+    assert count(0, "hex", "random") == 100  # digits are hexadecimal, too
+    # Forty letters of one case say little about how they were made, eighty say enough.
+    assert min(count(1, "random"), count(2, "random")) >= 50 and count(3, "random") >= 95
+
+
+def test_a_very_long_string(spark):
+    rng = random.Random(10)
+    key = "".join(rng.choices(string.ascii_letters + string.digits, k=4 * 10**6))
+    row = find_secrets(spark.createDataFrame([(key,)], "text string"), keep_text=False).first()
+    assert [(s.kind, s.start, s.end) for s in row.secrets] == [("random", 0, len(key))]
+
+
 def test_report_and_empty_table(spark, tmp_path):
     rng = random.Random(8)
     texts = [None, ""] + [invented(rng) for _ in range(50)]
