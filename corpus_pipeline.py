@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.llm import near_duplicates, packing, quality, secrets, winnowing
-from rulebatch.llm.storage import stored
+from rulebatch.llm.storage import discard, stored, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,15 +29,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id; null ids come last."""
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
-    keyed = docs.withColumn("_row", row)
-    groups = near_duplicates.near_duplicate_groups(keyed, "_row").where("n_shingles > 0")
-    rows = groups.groupBy(F.col("doc_id").alias("_row"), (F.col("doc_id") == F.col("component_id")).alias("first")).count()
-    marked = stored(rows.where("not first or count > 1"))
-    kept = keyed.join(marked, "_row", "left_anti").select(*docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"), F.col("text").alias("text"))
+    with temporary_tables(spark):
+        groups = near_duplicates.near_duplicate_groups(keyed, "row").where("n_shingles > 0")
+        rows = groups.groupBy(F.col("doc_id").alias("row"), (F.col("doc_id") == F.col("component_id")).alias("first")).count()
+        marked = stored(rows.where("not first or count > 1"), outlives=True)
+    kept = keyed.join(marked, "row", "left_anti").select("doc.*")
     repeated = marked.where("first")
     if repeated.isEmpty():  # spares another pass over the texts
         return kept
-    return kept.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns))
+    return kept.unionByName(keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"]).select("doc.*"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -51,10 +52,13 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts by a mask; no document goes."""
-    clean = secrets.redact(secrets.find_secrets(docs))
+    others = {name: f"c{i}" for i, name in enumerate(docs.columns) if name != "text"}
+    row = F.struct(F.lit(None).alias("none"), *[F.col(f"`{name}`").alias(place) for name, place in others.items()])
+    clean = secrets.redact(secrets.find_secrets(docs.select(row.alias("doc"), F.col("text").alias("text"))))
+    columns = {name: F.col("doc")[place] for name, place in others.items()} | {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*[columns[name].alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -72,8 +76,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``, each written and read again for the next."""
+    """All stages over ``documents``, each written and read again for the next.
+
+    What a stage stored on the way goes as soon as its result is written, and that result
+    once the next stage has one.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
+        with temporary_tables(spark):
+            kept = stored(stage(spark, docs, sf_dir), outlives=True)
+        discard(docs)
+        docs = kept
     return STAGES[-1][1](spark, docs, sf_dir)
