@@ -156,7 +156,8 @@ def _evidence(s: Column) -> Column:
     sums = _code_sums(s)
     centre = sums["codes"] / n
     power = sums["squares"] - n * centre * centre
-    along = sums["products"] - (n - 1) * centre * centre
+    inner = 2 * sums["codes"] - F.ascii(s) - sums["last"]  # the first and the last have one neighbour
+    along = sums["products"] - centre * inner + (n - 1) * centre * centre
     correlated = F.abs(along) > power * F.greatest(_MOST_CORRELATED / F.sqrt(n), F.lit(_CORRELATED))
 
     z = F.when(digits, by_counts).otherwise((by_runs + by_counts) / F.sqrt(F.lit(2.0)))
