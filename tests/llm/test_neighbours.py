@@ -1,9 +1,10 @@
 """Neighbours against a comparison with every row."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from rulebatch.llm.neighbours import exact_cosines, nearest_neighbours
+from rulebatch.llm.neighbours import Forest, exact_cosines, measure_search, near_pairs, nearest_neighbours
 from tests.conftest import data_root
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -57,3 +58,29 @@ def test_recall_on_stored_vectors(spark):
     got = found(frame)
     hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
     assert hits / sum(map(len, want.values())) >= 0.9
+
+
+def test_queries_compare_a_falling_share_of_clustered_rows(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(500, 32))
+    shares = []
+    for size in (20_000, 200_000):
+        rows = centres[rng.integers(500, size=size)] + rng.normal(size=(size, 32)) / 2
+        unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        vectors = pa.ListArray.from_arrays(pa.array(np.arange(size + 1, dtype=np.int32) * 32), pa.array(rows.ravel()))
+        frame = spark.createDataFrame(pa.table({"id": pa.array(np.arange(size)), "v": vectors}))
+        forest = Forest(rows[:20_000], 10, 100)
+        visits, reach = measure_search(frame, forest, rows[:50], 5, 0.97)
+        leaves = forest.leaves_of(rows)
+        compared = hits = 0
+        for query in range(100, 130):
+            seen = set()
+            for leaf in forest.nearest_leaves(rows[query], visits):
+                held = np.flatnonzero((leaves == leaf).any(axis=1))
+                for own, _ in near_pairs(unit[held], unit[[query]], reach, 100):
+                    compared += len(own)
+                    seen.update(held[own].tolist())
+            hits += len(seen & set(np.argsort(-unit @ unit[query])[:6].tolist()))
+        assert hits / (6 * 30) >= 0.9
+        shares.append(compared / 30 / size)
+    assert shares[0] < 0.15 and shares[1] < shares[0] / 2, shares
