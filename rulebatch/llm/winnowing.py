@@ -10,9 +10,11 @@ shares a window with an item shares a fingerprint at that place. Hits are then
 extended: every window around a shared fingerprint is compared in full. Each
 shared span of ``window`` or more words is therefore found.
 
-Work is spread over the texts, which are never shuffled. The benchmark travels
-to the tasks in blocks of bounded size, one pass for each block, and the passes
-are chained in one stage.
+A benchmark of up to ``block_windows`` windows is sent to the tasks, and the texts
+are not shuffled. A larger one stays distributed: the texts' fingerprints are joined
+with its own, the windows around shared ones are compared by a second join, and the
+places found are joined to the texts. Only counts reach the driver then, besides the
+windows of items shorter than ``window`` if these are few enough to be sent.
 
 Defined results: a null or empty text has no words and no hits; a null or empty
 item has no window; repeated items count by their id; an item without an id
@@ -34,7 +36,7 @@ from rulebatch.llm.words import letters_and_digits, slices, split_words
 
 GRAM = 5
 WINDOW = 10
-#: Windows of the benchmark sent to the tasks at once (about 50 bytes each).
+#: Most windows of the benchmark that are sent to the tasks (about 50 bytes each).
 BLOCK_WINDOWS = 500_000
 
 _INDEX = T.StructType(
@@ -154,6 +156,72 @@ def _spans(hit: np.ndarray, limits: np.ndarray) -> list[list[int]]:
     return out
 
 
+_MARKS = T.StructType(
+    [
+        T.StructField("key", T.BinaryType()),
+        T.StructField("size", T.IntegerType()),
+        T.StructField("fingerprint", T.LongType()),
+        T.StructField("starts", T.ArrayType(T.IntegerType())),
+        T.StructField("windows", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def text_marks(texts: DataFrame, sizes: list[int], gram: int, window: int) -> DataFrame:
+    """Fingerprints of each text (``key``, ``text``) with the windows around them, for windows of ``sizes`` words."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            words = split_words(batch.column(1), letters_and_digits())
+            for size in sizes:
+                whole, inside = words.grams(size)
+                at = np.flatnonzero(inside)
+                if not len(at):
+                    continue
+                marks = whole[at]
+                if size == window:
+                    marks = fingerprints(*words.grams(gram), window - gram + 1)[at]
+                owner = np.searchsorted(words.limits, at, side="right") - 1
+                changes = (marks[1:] != marks[:-1]) | (owner[1:] != owner[:-1])
+                first = np.concatenate([[0], np.flatnonzero(changes) + 1])
+                limits = pa.array(np.append(first, len(at)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(owner[first])),
+                        pa.array(np.full(len(first), size, dtype=np.int32)),
+                        pa.array(marks[first].view(np.int64)),
+                        pa.ListArray.from_arrays(limits, pa.array((at - words.limits[owner]).astype(np.int32))),
+                        pa.ListArray.from_arrays(limits, pa.array(whole[at].view(np.int64))),
+                    ],
+                    names=_MARKS.names,
+                )
+
+    return texts.mapInArrow(mark, _MARKS)
+
+
+def join_hits(docs: DataFrame, index: DataFrame, text_col: str, gram: int, window: int) -> DataFrame:
+    """Add ``hit_spans`` and ``hit_items`` by joins with a benchmark of any size.
+
+    Equal texts are looked up once, by the digest of the text. Spans may overlap.
+    """
+    key = F.unhex(F.md5(F.col(text_col).cast("string")))
+    texts = docs.select(key.alias("key"), F.col(text_col).cast("string").alias("text"))
+    sizes = sorted(r.size_ for r in index.select(F.col("size").alias("size_")).distinct().collect())
+    near = text_marks(texts, sizes, gram, window).join(index, ["size", "fingerprint"], "left_semi")
+    near = near.select("key", "size", F.explode(F.arrays_zip("starts", "windows")).alias("at"))
+    near = stored(near.select("key", "size", F.col("at.starts").alias("start"), F.col("at.windows").alias("window")).distinct())
+    place = F.array("start", (F.col("start") + F.col("size")).cast("int"))
+    spans = near.join(index, ["size", "window"], "left_semi").groupBy("key").agg(F.flatten(F.collect_list(place)).alias("hit_spans"))
+    named = near.select("key", "size", "window").distinct().join(index.where("item is not null"), ["size", "window"])
+    items = named.groupBy("key").agg(F.collect_set("item").alias("hit_items"))
+    found = stored(spans.join(items, "key", "left"))
+    filled = [
+        F.coalesce(name, F.array().cast(kind)).alias(name)
+        for name, kind in (("hit_spans", "array<int>"), ("hit_items", "array<string>"))
+    ]
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(found, "key", "left").select("row.*", *filled)
+
+
 def find_contamination(
     docs: DataFrame,
     items: DataFrame,
@@ -172,7 +240,7 @@ def find_contamination(
     and in order. Columns of these names are replaced.
     """
     index = stored(benchmark_windows(items, item_id_col, item_text_col, gram, window))
-    blocks = -(-max(index.count(), 1) // block_windows)
+    sizes = {r.size_: r["count"] for r in index.groupBy(F.col("size").alias("size_")).count().collect()}
     docs = docs.drop("n_words", "n_hit", "hit_spans", "hit_items")
     kept = docs.schema.fields
     place = docs.columns.index(text_col)
@@ -186,38 +254,38 @@ def find_contamination(
         ]
     )
 
-    def matcher(rows: pa.Table):
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = _Block(rows, gram, window)
-            for batch in slices(batches, place):
-                words = split_words(batch.column(place), letters_and_digits())
-                hit, found = _hits(words, block)
-                names = [set() for _ in range(batch.num_rows)]
-                for doc, item in found:
-                    names[doc].add(item)
-                if batch.num_columns > len(kept):  # what earlier blocks have found
-                    for doc, (spans, items) in enumerate(zip(*(batch.column(i).to_pylist() for i in (-2, -1)))):
-                        for start, end in zip(spans[::2], spans[1::2]):
-                            hit[words.limits[doc] + start : words.limits[doc] + end] = True
-                        names[doc].update(items)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *batch.columns[: len(kept)],
-                        pa.array(words.counts()),
-                        pa.array(np.diff(np.concatenate([[0], np.cumsum(hit)])[words.limits])),
-                        pa.array(_spans(hit, words.limits), pa.list_(pa.int32())),
-                        pa.array([sorted(x) for x in names], pa.list_(pa.string())),
-                    ],
-                    names=schema.names,
-                )
-
-        return match
+    sent = F.lit(True)
+    if sum(sizes.values()) > block_windows:
+        short = sum(n for size, n in sizes.items() if size < window)
+        sent = F.col("size") < window if short <= block_windows else F.lit(False)
+        docs = join_hits(docs, index.where(~sent), text_col, gram, window)
+    rows = index.where(sent).toArrow()
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = _Block(rows, gram, window)
+        for batch in slices(batches, place):
+            words = split_words(batch.column(place), letters_and_digits())
+            hit, found = _hits(words, block)
+            names = [set() for _ in range(batch.num_rows)]
+            for doc, item in found:
+                names[doc].add(item)
+            if batch.num_columns > len(kept):  # what the joins have found
+                for doc, (spans, items) in enumerate(zip(*(batch.column(i).to_pylist() for i in (-2, -1)))):
+                    for start, end in zip(spans[::2], spans[1::2]):
+                        hit[words.limits[doc] + start : words.limits[doc] + end] = True
+                    names[doc].update(items)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *batch.columns[: len(kept)],
+                    pa.array(words.counts()),
+                    pa.array(np.diff(np.concatenate([[0], np.cumsum(hit)])[words.limits])),
+                    pa.array(_spans(hit, words.limits), pa.list_(pa.int32())),
+                    pa.array([sorted(x) for x in names], pa.list_(pa.string())),
+                ],
+                names=schema.names,
+            )
 
-    out = docs
-    for number in range(blocks):
-        of = F.pmod(F.xxhash64(*index.columns), F.lit(blocks))
-        out = out.mapInArrow(matcher(index.where(of == number).toArrow()), schema)
-    return out
+    return docs.mapInArrow(match, schema)
 
 
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:

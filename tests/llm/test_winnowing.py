@@ -46,14 +46,14 @@ def invented(seed):
     return texts, items
 
 
-def test_equals_brute_force_with_any_number_of_blocks(spark):
+def test_equals_brute_force_whether_sent_or_joined(spark):
     texts, items = invented(1)
     docs = spark.createDataFrame(
         [(i, t, "kept", 5) for i, t in enumerate(texts)], "doc_id long, text string, item string, n_words int"
     ).repartition(3)
     bench = spark.createDataFrame(items, "item_id long, text string")
     named = [(n, t) for n, t in items if n is not None]
-    for block_windows in (1000, 40):
+    for block_windows in (1000, 20, 1):  # all sent, long windows joined, all joined
         found = find_contamination(docs, bench, block_windows=block_windows)
         assert found.columns == ["doc_id", "text", "item", "n_words", "n_hit", "hit_spans", "hit_items"]
         rows = {r.doc_id: r for r in found.collect()}
