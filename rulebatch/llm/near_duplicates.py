@@ -14,8 +14,10 @@ regions of all its first shingles. The steps:
 1. Texts with equal shingle sets become one.
 2. In each region the text with the fewest shingles before the shared one, the most
    central one, is the pivot. Texts in enough regions of a pivot are compared with it.
-3. Regions that still hold several groups are joined again, but only pairs from
-   different groups within the window that the triangle inequality leaves.
+3. Regions that still hold several groups are joined again, but only texts outside the
+   pivot's group with those of other groups, within the window that the triangle
+   inequality leaves. Pairs whose common shingle comes too late in either text are left
+   out at once, so a large group of near copies does not make all its pairs.
 4. Links are joined to connected components.
 
 Linked texts share not one but many of their first shingles: with 480 shingles each and
@@ -268,26 +270,30 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, words: int, percent: in
         .join(distance, ["key", "pivot"], "left")
         .withColumn("distance", F.when(F.col("key") == F.col("pivot"), 0.0).otherwise(F.col("distance")))
     )
-    several = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_regions = stored(placed.join(several.select("shingle"), "shingle", "left_semi"))
-    a, b = open_regions.alias("a"), open_regions.alias("b")
+    # Texts outside the pivot's group meet all others; those inside need not meet each other.
+    several = placed.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.when(F.col("key") == F.col("pivot"), F.col("root"))).alias("main")
+    )
+    open_regions = stored(placed.join(several.where("low != high").select("shingle", "main"), "shingle"))
+    a, b = open_regions.where("root != main").alias("a"), open_regions.alias("b")
     window = F.coalesce(F.abs(F.col("a.distance") - F.col("b.distance")), F.lit(0.0)) <= 1 - percent / 100 + 1e-9
+    met = a.join(
+        b,
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.root") != F.col("b.root"))
+        & ((F.col("a.key") > F.col("b.key")) | (F.col("b.root") == F.col("b.main")))
+        & feasible(F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"))
+        & window,
+    ).select(F.greatest("a.key", "b.key").alias("a"), F.least("a.key", "b.key").alias("b"))
+    known = measured.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    candidates = stored(met.distinct().join(known, ["a", "b"], "left_anti"))
+    left, right = (open_regions.select("shingle", F.col("key").alias(k), F.col("n").alias(f"n_{k}")) for k in "ab")
     rest = (
-        a.join(
-            b,
-            (F.col("a.shingle") == F.col("b.shingle"))
-            & (F.col("a.key") > F.col("b.key"))
-            & (F.col("a.root") != F.col("b.root"))
-            & window,
-        )
-        .groupBy(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-        .agg(
-            F.count("*").alias("common"),
-            F.bool_or(feasible(F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"))).alias("near"),
-            least_common(F.first("a.n"), F.first("b.n")).alias("least"),
-        )
-        .where("near and common >= least")
-        .join(measured, ["a", "b"], "left_anti")
+        candidates.join(left, "a")
+        .join(right, ["b", "shingle"])
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("common"), least_common(F.first("n_a"), F.first("n_b")).alias("least"))
+        .where("common >= least")
     )
     more = _compare(stored(rest.select("a", "b")), rows, words).where(linked).select("a", "b")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
