@@ -39,29 +39,37 @@ def care_pathways(atencion: DataFrame, least_share: float = LEAST_SHARE, pause_d
     """Every path of two or more specialities in at least this share of the treatments.
 
     Each round extends the paths found so far by one speciality. For a path and a treatment
-    only the earliest end matters, because it leaves the most visits to go on from.
+    only the earliest end matters, because it leaves the most visits to go on from. These ends
+    far outnumber the visits, so they are never stored: each round follows the known paths
+    through the treatments again and passes on nothing but counts. All treatments of a patient
+    are in one row, so patients are counted without comparing them.
     """
-    checkpoint_dir(atencion.sparkSession)
-    runs = treatments(atencion, pause_days).checkpoint()
-    least = ceil(runs.count() * Decimal(str(least_share)))
-    ends = runs.select("pac_run", "run", F.lit("").alias("ruta"), F.lit(0).alias("end"))
+    spark = atencion.sparkSession
+    checkpoint_dir(spark)
+    by_patient = treatments(atencion, pause_days).groupBy("pac_run").agg(F.collect_list("steps").alias("rests"))
+    # Few bytes make much work here, so the rows are dealt out evenly, whatever their size.
+    patients = by_patient.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint()
+    least = ceil((patients.agg(F.sum(F.size("rests"))).first()[0] or 0) * Decimal(str(least_share)))
+    # ``rests`` holds what is left of each treatment after the path's earliest end.
+    followed = patients.where(F.col("pac_run").isNotNull()).select(F.lit("").alias("path"), "rests")
     found = []
     while True:
-        rest = F.slice("steps", F.col("end") + 1, F.size("steps"))
-        going_on = ends.join(runs, ["pac_run", "run"]).withColumn("rest", rest)
-        longer = going_on.select("pac_run", "run", "ruta", "end", "rest", F.explode(F.array_distinct("rest")).alias("next")).select(
-            "pac_run",
-            "run",
-            F.concat_ws(">", F.nullif("ruta", F.lit("")), F.col("next").cast("string")).alias("ruta"),
-            (F.col("end") + F.array_position("rest", F.col("next"))).cast("int").alias("end"),
-        ).checkpoint()
-        by_patient = longer.groupBy("ruta", "pac_run").count()
-        counts = by_patient.groupBy("ruta").agg(F.sum("count").alias("n_tratamientos"), F.count("*").alias("n_pacientes"))
-        usual = counts.where(F.col("n_tratamientos") >= least).checkpoint()
-        found.append(usual)
+        longer = followed.select("path", F.explode(F.array_distinct(F.flatten("rests"))).alias("next"), "rests")
+        going_on = F.filter("rests", lambda rest: F.array_contains(rest, F.col("next")))
+        # Most patients follow a path in one treatment only, which needs no second look.
+        n = F.when(F.size("rests") == 1, 1).otherwise(F.size(going_on))
+        counts = longer.groupBy("path", "next").agg(F.sum(n).alias("n_tratamientos"), F.count("*").alias("n_pacientes"))
+        ruta = F.concat_ws(">", F.nullif("path", F.lit("")), F.col("next").cast("string"))
+        usual = counts.where(F.col("n_tratamientos") >= least).withColumn("ruta", ruta).checkpoint()
+        found.append(usual.select("ruta", "n_tratamientos", "n_pacientes"))
         if usual.isEmpty():
             break
-        ends = longer.join(usual.select("ruta"), "ruta", "left_semi")
+        after = lambda rest: F.slice(rest, F.array_position(rest, F.col("next")).cast("int") + 1, F.size(rest))
+        # However many treatments there are, an average one with n paths allows for n / least_share usual ones at most.
+        followed = longer.join(F.broadcast(usual.select("path", "next", "ruta")), ["path", "next"]).select(
+            F.col("ruta").alias("path"),
+            F.filter(F.transform(going_on, after), lambda rest: F.size(rest) > 0).alias("rests"),
+        )
     # The first round's paths are single specialities.
     paths = found[1] if len(found) > 1 else found[0]
     for more in found[2:]:

@@ -2,8 +2,11 @@
 
 from datetime import datetime, timedelta
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 from rulebatch.plans.pathways import care_pathways
+from rulebatch.session import checkpoint_dir
 
 
 def test_paths_as_counted_one_by_one(spark):
@@ -34,3 +37,21 @@ def test_paths_as_counted_one_by_one(spark):
         }
         assert {tuple(r) for r in care_pathways(atencion, share).collect()} == want
     assert care_pathways(atencion.limit(0)).count() == 0
+
+
+def test_stores_no_more_than_the_visits(spark):
+    # Made-up visits: 2,000 patients pass through the same six specialities, so each treatment has 57 paths.
+    atencion = spark.range(12_000).selectExpr(
+        "id AS ate_id",
+        "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(CAST(id % 6 AS INT)) AS fecha_atencion",
+        "id DIV 6 AS pac_run",
+        "CAST(id % 6 AS INT) AS esp_id",
+    )
+    checkpoint_dir(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = sum(file.stat().st_size for file in folder.rglob("part-*"))
+    paths = care_pathways(atencion).collect()
+    stored = sum(file.stat().st_size for file in folder.rglob("part-*")) - before
+    assert len(paths) == 57
+    assert {(p.n_tratamientos, p.n_pacientes) for p in paths} == {(2000, 2000)}
+    assert stored < 20 * 12_000
