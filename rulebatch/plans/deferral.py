@@ -53,12 +53,17 @@ class DeferralResult:
 
 
 def clean_installments(installments: DataFrame) -> DataFrame:
-    """Installments with copies removed, clustered by loan.
+    """Installments with copies removed, clustered and sorted by loan.
 
     Hash-partitioning on the loan satisfies both the deduplication and the
-    later joins on the loan, so the large table is shuffled once.
+    later joins on the loan, so the large table is shuffled once. Copies are
+    neighbours once the rows are sorted, and the joins need that order anyway;
+    a hash table of all rows would take a task's memory in addition.
     """
-    return installments.select(*INSTALLMENT_COLUMNS).repartition(LOAN).dropDuplicates()
+    rows = installments.select(*INSTALLMENT_COLUMNS).repartition(LOAN)
+    others = [c for c in INSTALLMENT_COLUMNS if c != LOAN]
+    copies = Window.partitionBy(LOAN, *others).orderBy(LOAN)
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def check_requests(
