@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.plans.deferral import LOAN, clean_installments
@@ -17,23 +17,24 @@ def peak_debt(credito_cliente: DataFrame, installments: DataFrame) -> DataFrame:
     customer at one moment are added up before the sweep: they take effect together, and
     the most active customer has no more rows than moments.
     """
-    paid = clean_installments(installments).groupBy(LOAN, F.col("fecha_pago_cuota").alias("until")).agg(
-        F.sum("valor_cuota").alias("value")
-    )
+    paid = clean_installments(installments).select(LOAN, F.col("fecha_pago_cuota").alias("until"), F.col("valor_cuota").alias("value"))
     granted = credito_cliente.select(LOAN, "nro_cliente", F.col("fecha_otorga_cred").alias("since"))
     owed = paid.join(granted, LOAN).where(F.col("until").isNull() | (F.col("until") > F.col("since")))
-    # An open installment is never paid back: its latest moment sorts after all others.
     loans = owed.groupBy(LOAN, "nro_cliente", "since").agg(
-        F.sum("value").alias("value"),
-        F.collect_list(F.struct("until", "value")).alias("paid"),
-        F.when(F.count_if(F.col("until").isNull()) == 0, F.max("until")).alias("closed"),
+        F.sum("value").alias("value"), F.when(F.count_if(F.col("until").isNull()) == 0, F.max("until")).alias("closed")
     )
-    change = lambda at, value, n: F.struct(at.alias("at"), value.alias("value"), n.cast("long").alias("loans"))
-    paybacks = F.transform(
-        F.filter("paid", lambda p: p["until"].isNotNull()),
-        lambda p: change(p["until"], -p["value"], F.when(p["until"] == F.col("closed"), -1).otherwise(0)),
+    change = lambda at, value, n: F.struct(at.alias("at"), value.cast("long").alias("value"), n.cast("long").alias("loans"))
+
+    def end(at: str, value: Column, n: int) -> Column:
+        """What ends at a moment. What never ends is a change by nothing at the grant:
+        leaving it out would make Spark shuffle the installments twice."""
+        ends = F.col(at).isNotNull()
+        return change(F.coalesce(at, "since"), F.when(ends, value).otherwise(0), F.when(ends, n).otherwise(0))
+
+    grant = change(F.col("since"), F.col("value"), F.lit(1))
+    changes = loans.select("nro_cliente", F.explode(F.array(grant, end("closed", F.lit(0), -1))).alias("c")).unionByName(
+        owed.select("nro_cliente", end("until", -F.col("value"), 0).alias("c"))
     )
-    changes = loans.select("nro_cliente", F.explode(F.concat(F.array(change(F.col("since"), F.col("value"), F.lit(1))), paybacks)).alias("c"))
     moments = changes.groupBy("nro_cliente", "c.at").agg(F.sum("c.value").alias("value"), F.sum("c.loans").alias("loans"))
 
     by_customer = Window.partitionBy("nro_cliente")

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from rulebatch.plans.debt import peak_debt
 from rulebatch.plans.deferral import LOAN, clean_installments
 from rulebatch.schemas import INPUT_SCHEMAS
 
@@ -40,3 +41,12 @@ def test_copies_of_installments_go_without_a_hash_table(spark, plan_of):
     clean = clean_installments(installments(spark))
     assert sorted((r[LOAN], r.nro_cuota) for r in clean.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1)]
     assert "HashAggregate" not in plan_of(clean)
+
+
+def test_peak_debt_gathers_no_lists(spark, plan_of):
+    loans = table(
+        spark, "credito_cliente", {LOAN: 1, "nro_cliente": 7, "fecha_otorga_cred": day(1)}, {LOAN: 2, "nro_cliente": 7, "fecha_otorga_cred": day(2)}
+    )
+    peak = peak_debt(loans, installments(spark))
+    assert [tuple(r) for r in peak.collect()] == [(7, 40, day(2), day(4), 2)]
+    assert "collect_list" not in plan_of(peak)
