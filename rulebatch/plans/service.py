@@ -206,12 +206,17 @@ def visits_by_doctor_month(atencion: DataFrame) -> DataFrame:
 
 
 def patient_visit_history(atencion: DataFrame) -> DataFrame:
+    """One row per patient.
+
+    A patient's specialities and doctors are few enough for a set; counting them as
+    distinct values would put three rows for each visit into a task's memory.
+    """
     return atencion.groupBy("pac_run").agg(
         F.count(F.lit(1)).alias("n_visitas"),
         F.min("fecha_atencion").alias("primera"),
         F.max("fecha_atencion").alias("ultima"),
-        F.count_distinct("esp_id").alias("n_especialidades"),
-        F.count_distinct("med_run").alias("n_medicos"),
+        F.size(F.collect_set("esp_id")).cast("long").alias("n_especialidades"),
+        F.size(F.collect_set("med_run")).cast("long").alias("n_medicos"),
         F.sum("costo").cast("long").alias("costo_total"),
     )
 

@@ -6,6 +6,7 @@ import pytest
 
 from rulebatch.plans.debt import peak_debt
 from rulebatch.plans.deferral import LOAN, clean_installments
+from rulebatch.plans.service import patient_visit_history
 from rulebatch.schemas import INPUT_SCHEMAS
 
 
@@ -50,3 +51,11 @@ def test_peak_debt_gathers_no_lists(spark, plan_of):
     peak = peak_debt(loans, installments(spark))
     assert [tuple(r) for r in peak.collect()] == [(7, 40, day(2), day(4), 2)]
     assert "collect_list" not in plan_of(peak)
+
+
+def test_visit_history_does_not_multiply_visits(spark, plan_of):
+    visit = {"ate_id": 1, "fecha_atencion": day(1), "pac_run": 5, "med_run": 8, "esp_id": 3, "costo": 10}
+    visits = table(spark, "atencion", visit, visit | {"ate_id": 2, "med_run": None, "fecha_atencion": day(2)}, visit | {"ate_id": 3, "esp_id": 4})
+    history = patient_visit_history(visits)
+    assert [tuple(r) for r in history.collect()] == [(5, 3, day(1), day(2), 2, 1, 30)]
+    assert "Expand" not in plan_of(history)
