@@ -38,15 +38,14 @@ REFERENCES = (
 def table_audit(name: str, df: DataFrame) -> DataFrame:
     """Rows, repeated rows, repeated and NULL first-column keys of one table.
 
-    One grouped pass gives all counts and the row hashes that occur more than
-    once; whole rows are compared only for those, so hash collisions are harmless.
+    Keys and row hashes are counted apart, so no task holds both. Whole rows are
+    compared only for hashes that occur more than once, so collisions are harmless.
     """
     row_hash = F.xxhash64(*df.columns).alias("_hash")
-    grouped = df.groupBy(F.col(df.columns[0]).alias("_key"), row_hash).agg(F.count(F.lit(1)).alias("n"))
     rows = F.coalesce(F.sum("n"), F.lit(0))
     counts = (
-        grouped.groupBy("_key")
-        .agg(F.sum("n").alias("n"))
+        df.groupBy(F.col(df.columns[0]).alias("_key"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .agg(
             rows.alias("filas"),
             (rows - F.count(F.lit(1))).alias("clave_repetida"),
@@ -54,7 +53,7 @@ def table_audit(name: str, df: DataFrame) -> DataFrame:
         )
         .unpivot([], ["filas", "clave_repetida", "clave_nula"], "regla", "valor")
     )
-    suspects = grouped.where("n > 1").select("_hash").dropDuplicates()
+    suspects = df.groupBy(row_hash).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
     repeated = (
         df.select("*", row_hash)
         .join(suspects, "_hash", "left_semi")
@@ -69,14 +68,15 @@ def table_audit(name: str, df: DataFrame) -> DataFrame:
 def reference_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Dangling and NULL references per foreign key.
 
-    The referring column is counted per value first, so a value that a third of
-    the rows share is one row in the join.
+    Both columns are put together and counted per value, so a value that a third of
+    the rows share is one row after the shuffle, and a task holds each value once.
     """
     frames = []
     for table, col, target, target_col in REFERENCES:
-        used = tables[table].groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        marked = with_match_flag(used, col, tables[target], target_col, "_known")
-        dangling = F.col(col).isNotNull() & ~F.col("_known")
+        used = tables[table].select(F.col(col), F.lit(1).alias("n"))
+        known = tables[target].select(F.col(target_col).alias(col), F.lit(0).alias("n")).where(F.col(col).isNotNull())
+        marked = used.unionByName(known).groupBy(col).agg(F.sum("n").alias("n"), F.min("n").alias("least"))
+        dangling = F.col(col).isNotNull() & (F.col("least") == 1)
         frames.append(
             marked.agg(
                 F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).alias(f"ref_{col}"),

@@ -6,6 +6,7 @@ import pytest
 
 from rulebatch.plans.debt import peak_debt
 from rulebatch.plans.deferral import LOAN, clean_installments
+from rulebatch.plans.quality import input_audit, reference_audit
 from rulebatch.plans.service import patient_visit_history
 from rulebatch.schemas import INPUT_SCHEMAS
 
@@ -59,3 +60,25 @@ def test_visit_history_does_not_multiply_visits(spark, plan_of):
     history = patient_visit_history(visits)
     assert [tuple(r) for r in history.collect()] == [(5, 3, day(1), day(2), 2, 1, 30)]
     assert "Expand" not in plan_of(history)
+
+
+def test_references_are_counted_without_joins(spark, plan_of):
+    tables = {name: table(spark, name) for name in INPUT_SCHEMAS}
+    visit = {"ate_id": 1, "fecha_atencion": day(1), "pac_run": 5, "esp_id": 3, "costo": 10}
+    bill = {"ate_id": 1, "fecha_venc_pago": day(3), "monto_a_cancelar": 10, "fecha_carga": day(3)}
+    tables["atencion"] = table(spark, "atencion", visit, visit, visit | {"costo": 11})
+    tables["pago_atencion"] = table(spark, "pago_atencion", bill, bill | {"ate_id": 2}, bill | {"ate_id": 2})
+    found = {(r.tabla, r.regla): r.valor for r in input_audit(tables).collect()}
+    assert {key: n for key, n in found.items() if n} == {
+        ("atencion", "filas"): 3,
+        ("atencion", "filas_repetidas"): 1,
+        ("atencion", "clave_repetida"): 2,
+        ("atencion", "ref_pac_run"): 3,
+        ("atencion", "ref_esp_id"): 3,
+        ("atencion", "nulo_med_run"): 3,
+        ("pago_atencion", "filas"): 3,
+        ("pago_atencion", "filas_repetidas"): 1,
+        ("pago_atencion", "clave_repetida"): 1,
+        ("pago_atencion", "ref_ate_id"): 2,
+    }
+    assert "Join" not in plan_of(reference_audit(tables))
