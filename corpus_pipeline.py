@@ -12,18 +12,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulebatch.llm import near_duplicates, packing, quality, secrets, winnowing
-from rulebatch.llm.storage import discard, stored, temporary_tables
+from rulebatch.llm.storage import discard, short_batches, stored, temporary_tables
+
+
+def text_apart(docs: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """``text`` beside one column ``doc`` with all others, and how to get each column back.
+
+    An operator may add columns of any name then, and each text is sent to its tasks once.
+    """
+    short_batches(docs.sparkSession)
+    others = {name: f"c{i}" for i, name in enumerate(docs.columns) if name != "text"}
+    row = F.struct(F.lit(False).alias("none"), *[F.col(f"`{name}`").alias(place) for name, place in others.items()])
+    columns = {name: F.col("doc")[place] for name, place in others.items()} | {"text": F.col("text")}
+    return docs.select(row.alias("doc"), F.col("text").alias("text")), {name: columns[name].alias(name) for name in docs.columns}
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose lines are mostly bad."""
     model = quality.learn_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    scored = quality.score_quality(docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").alias("text")), model)
-    return scored.where(F.col("score") >= quality.PREDICT_FROM).select("doc.*")
+    rows, columns = text_apart(docs)
+    return quality.score_quality(rows, model).where(F.col("score") >= quality.PREDICT_FROM).select(*columns.values())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,26 +55,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that repeat a passage of a benchmark item."""
-    found = winnowing.find_contamination(
-        docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").alias("text")),
-        spark.read.parquet(f"{root}/benchmark.parquet"),
-    )
-    return found.where(F.col("n_hit") == 0).select("doc.*")
+    rows, columns = text_apart(docs)
+    found = winnowing.find_contamination(rows, spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.where(F.col("n_hit") == 0).select(*columns.values())
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts by a mask; no document goes."""
-    others = {name: f"c{i}" for i, name in enumerate(docs.columns) if name != "text"}
-    row = F.struct(F.lit(None).alias("none"), *[F.col(f"`{name}`").alias(place) for name, place in others.items()])
-    clean = secrets.redact(secrets.find_secrets(docs.select(row.alias("doc"), F.col("text").alias("text"))))
-    columns = {name: F.col("doc")[place] for name, place in others.items()} | {"text": F.col("text")}
+    rows, columns = text_apart(docs)
+    clean = secrets.redact(secrets.find_secrets(rows))
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return clean.select(*[columns[name].alias(name) for name in docs.columns])
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return clean.select(*columns.values())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut and pack all texts into sequences of token ids."""
+    short_batches(spark)
     return packing.pack(docs, os.environ["TOKENIZER_DIR"])
 
 

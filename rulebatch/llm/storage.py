@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rulebatch.session import checkpoint_dir
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Folders written inside each open ``temporary_tables`` block, outermost first.
 _OPEN: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
 #: Folders written by this process and not removed yet.
@@ -42,6 +43,16 @@ def stored(df: DataFrame, compression: str = "zstd", outlives: bool = False) ->
     return spark.read.schema(df.schema).parquet(path)
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of 4 MB from now on, unless the session has a limit of its own.
+
+    Spark's own limit is 64 MB. Each task holds several copies of a batch, in the JVM and
+    in Python, and long texts reach that limit.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables stored inside the block when it ends.

@@ -2,6 +2,8 @@
 
 import os
 
+import pyarrow as pa
+
 import corpus_pipeline
 
 
@@ -50,3 +52,17 @@ def test_all_stages_on_a_small_table(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(left[3])
     # What is left: the documents after the last filter and the packed pieces.
     assert len(set(os.listdir(stored)) - before) <= 3
+
+
+def test_stages_send_long_texts_once_and_in_short_batches(spark):
+    docs = spark.range(300, numPartitions=1).selectExpr("id AS doc_id", "repeat('made up ', 12500) AS text")  # 30 MB
+    rows, columns = corpus_pipeline.text_apart(docs)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": pa.array([batch.num_rows], pa.int64()), "bytes": pa.array([batch.nbytes], pa.int64())})
+
+    got = rows.mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(r.rows for r in got) == 300 and sum(r.bytes for r in got) < 31_000_000
+    assert max(r.bytes for r in got) < 5_000_000
+    assert rows.select(*columns.values()).columns == docs.columns
