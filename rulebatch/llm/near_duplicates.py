@@ -21,8 +21,13 @@ regions of all its first shingles. The steps:
 4. Links are joined to connected components.
 
 Linked texts share not one but many of their first shingles: with 480 shingles each and
-a similarity of 0.8, at least 43 of the first 97. So pairs that merely have a passage in
-common are left out without looking at their texts.
+a similarity of 0.8, at least 43 of the first 97. Pivots are compared with texts that
+share an eighth of these.
+
+The pairs of step 3 are told apart by parity bits, about one for each shingle of a text:
+whether an odd number of its shingles fall on that bit. Two texts have at least as many
+different shingles as different bits. So pairs that merely have a passage in common are
+left out by one look at a fiftieth of their texts' size, however many shingles they share.
 
 Each linked pair is compared, unless it is in one group already. So components are
 exact. How frequent a shingle is, which a sketch of fixed size tells, only decides how
@@ -46,7 +51,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulebatch.llm.components import connected_components
-from rulebatch.llm.storage import stored, temporary_tables
+from rulebatch.llm.storage import short_batches, stored, temporary_tables
 from rulebatch.llm.words import between_blanks, mix, slices, split_words
 
 WORDS = 5
@@ -129,17 +134,55 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
     return words
 
 
+def parity_bits(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each set, which remainders of its shingles' hashes occur an odd number of times.
+
+    A set has as many bits as shingles, rounded up to a power of two and 64 at least.
+    """
+    n = np.diff(first)
+    bits = 1 << np.maximum(np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64), 6)
+    limits = np.concatenate([[0], np.cumsum(bits)])
+    place = (values & np.repeat(bits - 1, n).astype(np.uint64)).astype(np.int64) + np.repeat(limits[:-1], n)
+    odd = np.bincount(place, minlength=limits[-1]) & 1
+    buffers = [None, pa.py_buffer((limits // 8).astype(np.int32)), pa.py_buffer(np.packbits(odd.astype(bool), bitorder="little"))]
+    return pa.Array.from_buffers(pa.binary(), len(n), buffers)
+
+
+def least_difference(a: pa.Scalar, b: pa.Scalar) -> int:
+    """How many shingles two sets with these parity bits have at least that the other has not."""
+    a, b = sorted((np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), key=len)
+    folded = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)
+    return int(np.bitwise_count(a ^ folded).sum())
+
+
 def _keyed(rows: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``key`` and ``n`` of each text's shingle set."""
+    """``doc_id``, ``key``, ``n`` and ``parity`` of each text's shingle set."""
 
     def key_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             values, first = shingle_sets(batch.column(1), size)
-            columns = [batch.column(0), pa.array(_keys(values, first)), pa.array(np.diff(first))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n"])
+            columns = [batch.column(0), pa.array(_keys(values, first)), pa.array(np.diff(first)), parity_bits(values, first)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n", "parity"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(key_texts, f"doc_id {id_type}, key long, n long")
+    return rows.mapInArrow(key_texts, f"doc_id {id_type}, key long, n long, parity binary")
+
+
+def _alike(pairs: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose parity bits leave room for a link."""
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    texts = stored(keyed.join(wanted, "key").groupBy("key", "n").agg(F.min("parity").alias("parity")))
+    left, right = (texts.toDF(k, f"n_{k}", f"parity_{k}") for k in "ab")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column("total").to_numpy()
+            most = total - 2 * -(-total * percent // (100 + percent))
+            least = [least_difference(a, b) for a, b in zip(batch.column("parity_a"), batch.column("parity_b"))]
+            yield batch.select(["a", "b"]).filter(pa.array(np.array(least, dtype=np.int64) <= most))
+
+    joined = pairs.join(left, "a").join(right, "b")
+    return joined.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), "parity_a", "parity_b").mapInArrow(check, "a long, b long")
 
 
 def _packed_texts(texts: DataFrame, size: int, only: np.ndarray) -> DataFrame:
@@ -202,6 +245,7 @@ def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id linked) for each row."""
+    short_batches(docs.sparkSession)
     with temporary_tables(docs.sparkSession):
         return stored(_groups(docs, id_col, text_col, words, percent), outlives=True)
 
@@ -287,19 +331,11 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, words: int, percent: in
     ).select(F.greatest("a.key", "b.key").alias("a"), F.least("a.key", "b.key").alias("b"))
     known = measured.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     candidates = stored(met.distinct().join(known, ["a", "b"], "left_anti"))
-    left, right = (open_regions.select("shingle", F.col("key").alias(k), F.col("n").alias(f"n_{k}")) for k in "ab")
-    rest = (
-        candidates.join(left, "a")
-        .join(right, ["b", "shingle"])
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("common"), least_common(F.first("n_a"), F.first("n_b")).alias("least"))
-        .where("common >= least")
-    )
-    more = _compare(stored(rest.select("a", "b")), rows, words).where(linked).select("a", "b")
+    narrow = stored(_keyed(rows, words))
+    more = _compare(stored(_alike(candidates, narrow, percent)), rows, words).where(linked).select("a", "b")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
-    narrow = stored(_keyed(rows, words))
-    rooted = narrow.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    rooted = narrow.select("doc_id", "key", "n").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     names = rooted.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("name"))
     named = rooted.join(names, "root", "left")
     return named.select(

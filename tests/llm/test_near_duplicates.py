@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from rulebatch.llm.components import connected_components
-from rulebatch.llm.near_duplicates import near_duplicate_groups
+from rulebatch.llm.near_duplicates import least_difference, near_duplicate_groups, parity_bits
 
 
 def shingles(text, size):
@@ -62,3 +63,20 @@ def test_empty_table_and_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(99, 98), (98, 98)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(chain).collect()}
     assert roots == {**{i: 0 for i in range(61)}, 98: 98, 99: 98}
+
+
+def test_parity_bits_tell_a_common_passage_from_a_link():
+    """Random sets: the bits never claim a difference that is not there, and see most of a large one."""
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 70, 500, 3000):
+        for kept in (1.0, 0.93, 0.5, 0.0):
+            a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            other = rng.integers(0, 1 << 63, size // 9 + size - int(size * kept), dtype=np.uint64)
+            b = np.concatenate([a[: int(size * kept)], other])
+            bits = parity_bits(np.concatenate([a, b]), np.array([0, size, size + len(b)]))
+            differ = len(np.setxor1d(a, b))
+            least = least_difference(bits[0], bits[1])
+            assert least == least_difference(bits[1], bits[0]) <= differ
+            if size >= 500 and kept <= 0.5:
+                allowed = size + len(b) - 2 * -(-85 * (size + len(b)) // 185)
+                assert least > 1.5 * allowed
