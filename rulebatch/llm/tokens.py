@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 
 import tiktoken
 
@@ -12,19 +11,13 @@ SPECIAL = "<|endoftext|>"
 SPECIAL_ID = 50256
 #: How the vocabulary cuts texts before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space as Unicode defines it; Python's own \s has four characters more.
-_BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# No piece of PATTERN reaches over the edge of one of these parts.
-_PARTS = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
-_MOST_KEPT = 300_000
-_LONGEST_KEPT = 40
 
 
-class Tokenizer(dict):
-    """Turns texts into little-endian 32-bit ids; maps text parts to ids as it goes.
+class Tokenizer:
+    """Turns texts into little-endian 32-bit ids.
 
-    ``folder`` holds ``byte_bpe_50k.tiktoken``. Natural text repeats its words,
-    so the ids of short parts are kept, up to a fixed number of them.
+    ``folder`` holds ``byte_bpe_50k.tiktoken``. Each text goes to the model whole: a call for
+    each word costs more than merging its bytes, also if the ids of known words are kept.
     """
 
     def __init__(self, folder: str):
@@ -34,21 +27,8 @@ class Tokenizer(dict):
             "byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: SPECIAL_ID}
         )
 
-    def _encode(self, text: str) -> bytes:
-        return self.model.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self._encode(part)
-        if len(part) <= _LONGEST_KEPT:
-            if len(self) >= _MOST_KEPT:
-                self.clear()
-            self[part] = ids
-        return ids
-
     def ids(self, text: str | None) -> bytes:
         """Four bytes for each token of ``text``; none for null."""
         if not text:
             return b""
-        if SPECIAL in text:
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, _PARTS.findall(text)))
+        return self.model.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()

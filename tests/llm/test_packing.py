@@ -31,6 +31,15 @@ def test_ids_equal_the_reference_tokenizer():
         assert np.frombuffer(own.ids(text), "<u4").tolist() == ids, repr(text)
 
 
+def test_a_text_takes_one_call_of_the_model(monkeypatch):
+    own = Tokenizer(FOLDER)
+    encode, calls = own.model.encode_to_numpy, []
+    monkeypatch.setattr(own.model, "encode_to_numpy", lambda text, **options: calls.append(text) or encode(text, **options))
+    text = " ".join(f"word{i}" for i in range(1000))
+    assert np.frombuffer(own.ids(text), "<u4").tolist() == reference_ids([text])[0]
+    assert calls == [text]
+
+
 def packed(spark, texts, **options):
     docs = spark.createDataFrame([(i % 90, t, i) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     return pack(docs.repartition(5), FOLDER, **options).collect()
